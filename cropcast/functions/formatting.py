@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(col: Column, places: int = 2) -> Column:
-    """Round half away from zero on the decimal value, as reports show it.
-
-    Going through DECIMAL avoids binary artefacts such as 1.005 rounding down.
-    """
-    dec = col.cast("decimal(38,10)")
-    return F.round(dec, places).cast("double")
+    """Round half away from zero on the value's shortest decimal form (1.005 -> 1.01)."""
+    return F.round(col, places)
 
 
 def grouped_number(col: Column, places: int) -> Column:
     """Comma thousands groups and exactly ``places`` decimals, halves away from zero."""
-    return F.format_number(F.round(col.cast("decimal(38,10)"), places), places)
+    return F.format_number(F.round(col, places), places)
 
 
 def rupee_label(col: Column) -> Column:

@@ -10,40 +10,54 @@ from pyspark.sql import functions as F
 
 from cropcast.config import NULL_TOKENS
 
-# (?U) makes \s match Unicode white space such as the no-break space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Unicode white space: tab, line breaks, space, next-line, no-break space and the
+# typographic spaces U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# A letter run that starts after a character other than a letter or a space.
+_RUN_START = r"(?<=[^\p{L} ])(?=\p{L})"
+_MARK = "\u0001 "
 
 
 def strip_text(col: Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
-def blank_to_null(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Trim a value and turn empty text and null tokens (NA, None, ...) into NULL."""
-    trimmed = strip_text(col)
+def null_tokens(trimmed: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """NULL for empty text and null tokens (NA, None, ...); the value itself otherwise."""
     return F.when(~trimmed.isin(*tokens), trimmed)
 
 
+def blank_to_null(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """Trim a value and turn empty text and null tokens into NULL."""
+    return null_tokens(strip_text(col), tokens)
+
+
 def collapse_spaces(col: Column) -> Column:
-    """Replace every inner run of white space by one space."""
-    return F.regexp_replace(col, _INNER_SPACE, " ")
+    """Replace every inner run of white space by one space.
+
+    Each white-space character becomes a space by a plain character
+    translation; the regular expression runs only on values that then
+    contain a double space.
+    """
+    spaced = F.translate(col, WHITESPACE, " " * len(WHITESPACE))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def title_case(col: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
-    Unlike ``initcap``, which only splits on spaces, a letter following a
-    bracket, digit or ampersand also starts a new word: ``narwal(f&v)``
-    becomes ``Narwal(F&V)``.
+    ``initcap`` alone starts words only after spaces; a letter run that
+    follows a bracket, digit or ampersand gets a temporary marker and space
+    first, so ``narwal(f&v)`` becomes ``Narwal(F&V)``. Values are expected to
+    have their white space collapsed to single spaces.
     """
-    pieces = F.regexp_extract_all(F.lower(col), F.lit(_LETTER_RUNS), 1)
-    capped = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
-    )
-    return F.when(col.isNotNull(), F.array_join(capped, ""))
+    marked = F.regexp_replace(F.lower(col), _RUN_START, _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def map_values(col: Column, mapping: Mapping[str, str]) -> Column:

@@ -32,10 +32,11 @@ from cropcast.config import (
 )
 from cropcast.functions.parsing import parse_date, parse_price
 from cropcast.functions.text import (
-    blank_to_null,
     canonical_choice,
     collapse_spaces,
     map_values,
+    null_tokens,
+    strip_text,
     title_case,
 )
 
@@ -58,11 +59,12 @@ def apply_row_rules(
     targets = tuple(targets)
     date_formats = tuple(date_formats)
     keep = [c for c in keep if c in lines.columns]
-    step1 = lines.select(
+    trimmed = lines.select(
         *keep,
         *[F.col(c).alias(RAW_PREFIX + c) for c in RAW_COLUMNS],
-        *[blank_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS],
+        *[strip_text(F.col(c)).alias(c) for c in RAW_COLUMNS],
     )
+    step1 = trimmed.withColumns({c: null_tokens(F.col(c)) for c in RAW_COLUMNS})
     places = {c: title_case(collapse_spaces(F.col(c))) for c in PLACE_COLUMNS}
     step2 = step1.withColumns(
         {
@@ -92,6 +94,22 @@ def apply_row_rules(
     return step3.withColumn("reject_reason", reason)
 
 
+def keep_rows(df: DataFrame, cond, cols) -> DataFrame:
+    """Rows of ``df`` meeting ``cond``, projected to ``cols``.
+
+    Written as a generator (zero or one output row per input row) rather than
+    a filter: a filter on a computed column would be pushed below the
+    projection that computes it, evaluating every cleaning expression twice
+    and before the input is spread over tasks.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
+
+
+def passing_quotes(checked: DataFrame) -> DataFrame:
+    """The ten cleaned columns of lines that pass rules 1-4."""
+    return keep_rows(checked, F.col("reject_reason").isNull(), RAW_COLUMNS)
+
+
 def standardize_raw_quotes(staged: DataFrame, **rule_kwargs) -> DataFrame:
     """One row per distinct valid quote: ten cleaned, typed columns.
 
@@ -99,8 +117,7 @@ def standardize_raw_quotes(staged: DataFrame, **rule_kwargs) -> DataFrame:
     lines (re-landed files, copied rows) collapse map-side even when one quote
     repeats very often.
     """
-    checked = apply_row_rules(staged, **rule_kwargs)
-    return checked.where(F.col("reject_reason").isNull()).select(*RAW_COLUMNS).distinct()
+    return passing_quotes(apply_row_rules(staged, **rule_kwargs)).distinct()
 
 
 def quarantine_rejected(staged: DataFrame, num_partitions: int | None = None, **rule_kwargs) -> DataFrame:
@@ -116,9 +133,10 @@ def quarantine_rejected(staged: DataFrame, num_partitions: int | None = None, **
     raw_cols = [RAW_PREFIX + c for c in RAW_COLUMNS]
     out_cols = ["source_file", *[F.col(RAW_PREFIX + c).alias(c) for c in RAW_COLUMNS], "reject_reason"]
 
-    failed = checked.where(F.col("reject_reason").isNotNull()).select(*out_cols)
-
-    passing = checked.where(F.col("reject_reason").isNull())
+    failed = keep_rows(checked, F.col("reject_reason").isNotNull(), out_cols)
+    passing = keep_rows(
+        checked, F.col("reject_reason").isNull(), ["source_file", *RAW_COLUMNS, *raw_cols]
+    )
     line_key = F.struct(F.col("source_file"), *[F.col(c) for c in raw_cols])
     counted = (
         passing.withColumn("salt", F.spark_partition_id())

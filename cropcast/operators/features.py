@@ -103,9 +103,19 @@ def zscore_column(threshold: float = ANOMALY_Z):
     return z
 
 
-def flag_zscore(q: DataFrame, threshold: float = ANOMALY_Z, by: Sequence[str] = ("commodity",)) -> DataFrame:
-    """price_z_score against the group's mean and sample deviation; anomaly_flag when |z| > threshold."""
-    scored = attach_group_stats(q, by).withColumn("price_z_score", zscore_column())
+def flag_zscore(
+    q: DataFrame,
+    threshold: float = ANOMALY_Z,
+    by: Sequence[str] = ("commodity",),
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """price_z_score against the group's mean and sample deviation; anomaly_flag when |z| > threshold.
+
+    ``stats`` (from ``commodity_stats``) may be computed on an earlier form of
+    the same rows, e.g. before other features are joined on.
+    """
+    stats = commodity_stats(q, by) if stats is None else stats
+    scored = q.join(F.broadcast(stats), list(by), "left").withColumn("price_z_score", zscore_column())
     return scored.withColumn(
         "anomaly_flag", F.when(F.abs(F.col("price_z_score")) > threshold, 1).otherwise(0)
     ).drop("commodity_mean", "commodity_std", "commodity_observations")
@@ -117,10 +127,15 @@ def enrich_quotes(
     volatility_threshold: float = VOLATILITY_THRESHOLD,
     z_threshold: float = ANOMALY_Z,
 ) -> DataFrame:
-    """The 23-column fact from cleaned quotes, one output row per input row."""
+    """The 23-column fact from cleaned quotes, one output row per input row.
+
+    The rows, their daily series means and the commodity statistics all read
+    the same cleaned quotes, so Spark reuses that one shuffle output.
+    """
+    stats = commodity_stats(quotes)
     q = flag_price_consistency(quotes)
     q = add_calendar(q).withColumn("price_range", F.col("max_price") - F.col("min_price"))
     q = add_rolling_average(q, SERIES_KEYS, days)
     q = flag_volatility(q, volatility_threshold)
-    q = flag_zscore(q, z_threshold)
+    q = flag_zscore(q, z_threshold, stats=stats)
     return q.select(*FACT_COLUMNS)
