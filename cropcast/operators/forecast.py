@@ -163,12 +163,10 @@ def fit_predict(history: DataFrame, targets: DataFrame, keys: Sequence[str]) ->
     """
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in targets.schema if f.name in keys])
     schema += ", ds date, yhat double, yhat_lower double, yhat_upper double"
-    return (
-        history.select(*keys, "ds", "y")
-        .groupBy(*keys)
-        .cogroup(targets.select(*keys, "ds").groupBy(*keys))
-        .applyInPandas(_predict_group(list(keys)), schema)
-    )
+    # Both sides usually derive from the same series; re-aliased columns keep their keys apart.
+    hist = history.select(*[F.col(c).alias(c) for c in (*keys, "ds", "y")])
+    tgt = targets.select(*[F.col(c).alias(c) for c in (*keys, "ds")])
+    return hist.groupBy(*keys).cogroup(tgt.groupBy(*keys)).applyInPandas(_predict_group(list(keys)), schema)
 
 
 def backtest(series: DataFrame, keys: Sequence[str]) -> DataFrame:

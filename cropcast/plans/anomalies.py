@@ -67,7 +67,7 @@ FROM fact f JOIN (SELECT commodity, avg(modal_price) AS m, stddev_samp(modal_pri
                   FROM fact GROUP BY commodity) s USING (commodity)
 """
 
-ANOMALY_REPORT_KEY_SQL = over_fact(f"""
+ANOMALY_REPORT_FIGURES_SQL = over_fact(f"""
 SELECT arrival_date, monthname(arrival_date) AS month, state, district, market, commodity, variety, grade,
        min_price, max_price, modal_price, commodity_mean, commodity_std, commodity_observations,
        z AS price_z_score, 100 * (modal_price - commodity_mean) / commodity_mean AS deviation_from_commodity_mean_pct,

@@ -1,0 +1,139 @@
+"""A streaming source that replays a Parquet table in the order of a timestamp column.
+
+Landed-file registries and feed responses are tables that grow as new rows
+arrive; each row carries its arrival time. This source turns such a table
+into a stream: an offset is an arrival time (microseconds since the epoch),
+each micro-batch covers the rows that arrived after the last committed
+offset, and Spark's checkpoint records the offsets, so a restarted query
+resumes exactly where it stopped.
+
+Reading is distributed: a micro-batch is cut into time slices, one input
+partition each, and every executor reads only its slice with a column
+filter pushed into the Parquet reader.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+FORMAT_NAME = "cropcast_ordered_table"
+_DAY_US = 86_400_000_000
+
+
+class _Slice(InputPartition):
+    def __init__(self, low: int, high: int):
+        self.low = low
+        self.high = high
+
+
+def _timestamps(path: str, column: str) -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``column`` from the Parquet footers (no data pages read)."""
+    import pyarrow.dataset as ds
+
+    lo = hi = None
+    dataset = ds.dataset(path, format="parquet")
+    for fragment in dataset.get_fragments():
+        meta = fragment.metadata
+        idx = meta.schema.to_arrow_schema().get_field_index(column)
+        for rg in range(meta.num_row_groups):
+            stats = meta.row_group(rg).column(idx).statistics
+            if stats is None or not stats.has_min_max:
+                table = fragment.to_table(columns=[column])
+                col = table.column(column).cast("int64")
+                import pyarrow.compute as pc
+
+                mm = pc.min_max(col)
+                vals = (mm["min"].as_py(), mm["max"].as_py())
+            else:
+                vals = (_as_us(stats.min), _as_us(stats.max))
+            if vals[0] is None:
+                continue
+            lo = vals[0] if lo is None else min(lo, vals[0])
+            hi = vals[1] if hi is None else max(hi, vals[1])
+    return lo, hi
+
+
+def _as_us(value) -> int:
+    import datetime as dt
+
+    if isinstance(value, int):
+        return value
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+class _Reader(DataSourceStreamReader):
+    def __init__(self, schema, options):
+        self.schema = schema
+        self.path = options["path"]
+        self.column = options["order_column"]
+        self.slice_us = int(options.get("slice_days", "1")) * _DAY_US
+        self.max_partitions = int(options.get("max_partitions", "32"))
+
+    def initialOffset(self) -> dict:
+        lo, _ = _timestamps(self.path, self.column)
+        return {"pos": (lo - 1) if lo is not None else -1}
+
+    def latestOffset(self) -> dict:
+        lo, hi = _timestamps(self.path, self.column)
+        return {"pos": hi if hi is not None else -1}
+
+    def partitions(self, start: dict, end: dict):
+        low, high = int(start["pos"]), int(end["pos"])
+        if high <= low:
+            return []
+        step = max(self.slice_us, -(-(high - low) // self.max_partitions))
+        cuts = list(range(low, high, step)) + [high]
+        return [_Slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def read(self, partition: _Slice):
+        import pyarrow as pa
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(self.path, format="parquet")
+        field = ds.field(self.column)
+        col_type = dataset.schema.field(self.column).type
+        low = pa.scalar(partition.low, type=pa.int64()).cast(col_type)
+        high = pa.scalar(partition.high, type=pa.int64()).cast(col_type)
+        names = [f.name for f in self.schema.fields]
+        table = dataset.to_table(columns=names, filter=(field > low) & (field <= high))
+        for batch in table.to_batches():
+            yield batch
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class OrderedTableSource(DataSource):
+    """``spark.readStream.format("cropcast_ordered_table").schema(s).option("path", p).option("order_column", c)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT_NAME
+
+    def schema(self):
+        raise ValueError("pass the table's schema with .schema(...)")
+
+    def streamReader(self, schema):
+        return _Reader(schema, self.options)
+
+
+def register(spark) -> None:
+    """Make the source available to ``spark.readStream.format(FORMAT_NAME)``."""
+    spark.dataSource.register(OrderedTableSource)
+
+
+def read_ordered_stream(spark, path: str, order_column: str, slice_days: int = 1):
+    """A streaming DataFrame over the Parquet table at ``path`` in ``order_column`` order."""
+    register(spark)
+    schema = spark.read.parquet(path).schema
+    return (
+        spark.readStream.format(FORMAT_NAME)
+        .schema(schema)
+        .option("path", path)
+        .option("order_column", order_column)
+        .option("slice_days", str(slice_days))
+        .load()
+    )
