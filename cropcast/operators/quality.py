@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS, SEASON_ORDER
+from cropcast.session import ensure_checkpoint_dir
 
 
 class QualityError(ValueError):
@@ -105,6 +106,7 @@ def assign_record_id(q: DataFrame, num_partitions: int | None = None) -> DataFra
     table as small as the partition count) plus its position in its own
     partition. No task ever sees more than its range of rows. The sort key is
     unique in the fact, so ids do not depend on how rows are partitioned.
+    The located rows are checkpointed, so this runs a job when called.
     """
     keys = [F.col(c) for c in SORT_KEYS]
     # A fixed partition count keeps adaptive execution from re-slicing the ranges.
@@ -115,6 +117,11 @@ def assign_record_id(q: DataFrame, num_partitions: int | None = None) -> DataFra
         "_part": F.shiftright(F.col("_mid"), 33),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
+    # The positions are read twice (partition sizes, then ids); a reliable
+    # checkpoint in the shared checkpoint folder makes both reads see the
+    # same rows in the same partitions, even if executors are lost.
+    ensure_checkpoint_dir(q.sparkSession)
+    located = located.checkpoint(eager=True)
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = sizes.select(
