@@ -179,3 +179,27 @@ UNION ALL SELECT 'null_modal_price', count(*) FILTER (WHERE modal_price IS NULL)
 UNION ALL SELECT 'degenerate_commodity', count(*) FILTER (WHERE sd IS NULL OR sd = 0)
           FROM (SELECT commodity, stddev_samp(modal_price) AS sd FROM fact GROUP BY commodity)
 """)
+
+CHECK_CONSTRAINTS_SQL = over_fact("""
+SELECT 'not_null_state' AS rule, count(*) FILTER (WHERE state IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_district' AS rule, count(*) FILTER (WHERE district IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_market' AS rule, count(*) FILTER (WHERE market IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_commodity' AS rule, count(*) FILTER (WHERE commodity IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_arrival_date' AS rule, count(*) FILTER (WHERE arrival_date IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_modal_price' AS rule, count(*) FILTER (WHERE modal_price IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_price_consistency_flag' AS rule, count(*) FILTER (WHERE price_consistency_flag IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_year' AS rule, count(*) FILTER (WHERE year IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_month_number' AS rule, count(*) FILTER (WHERE month_number IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_month' AS rule, count(*) FILTER (WHERE month IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_year_month' AS rule, count(*) FILTER (WHERE year_month IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_quarter' AS rule, count(*) FILTER (WHERE quarter IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_season' AS rule, count(*) FILTER (WHERE season IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_price_volatility_flag' AS rule, count(*) FILTER (WHERE price_volatility_flag IS NULL) AS violations FROM fact
+UNION ALL SELECT 'not_null_anomaly_flag' AS rule, count(*) FILTER (WHERE anomaly_flag IS NULL) AS violations FROM fact
+UNION ALL SELECT 'flag_domain_price_consistency_flag', count(*) FILTER (WHERE price_consistency_flag NOT IN (0, 1)) FROM fact
+UNION ALL SELECT 'flag_domain_price_volatility_flag', count(*) FILTER (WHERE price_volatility_flag NOT IN (0, 1)) FROM fact
+UNION ALL SELECT 'flag_domain_anomaly_flag', count(*) FILTER (WHERE anomaly_flag NOT IN (0, 1)) FROM fact
+UNION ALL SELECT 'month_range', count(*) FILTER (WHERE month_number NOT BETWEEN 1 AND 12) FROM fact
+UNION ALL SELECT 'quarter_domain', count(*) FILTER (WHERE quarter NOT IN ('Q1', 'Q2', 'Q3', 'Q4')) FROM fact
+UNION ALL SELECT 'season_domain', count(*) FILTER (WHERE season NOT IN ('Kharif', 'Rabi', 'Zaid')) FROM fact
+""")

@@ -1,9 +1,9 @@
 """Reading the input tables of a data folder and building the shared fact from them.
 
 Every job in this package takes ``(spark, data_dir)``: ``data_dir`` holds one
-Parquet dataset per table (``<name>.parquet``). The fact is never cached
-here; each job states its whole plan from the landed lines so Catalyst can
-prune columns and push filters down to the scans.
+Parquet dataset per table (``<name>.parquet``). The fact, which most jobs
+share, is written once per input version as a partitioned Parquet table in
+the session's checkpoint folder and read from there (see ``fact``).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropcast.config import FACT_COLUMNS
 from cropcast.operators.cleaning import standardize_raw_quotes
 from cropcast.operators.features import enrich_quotes
 from cropcast.sources.landing import stage_lines
@@ -50,6 +51,49 @@ def cleaned_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_raw_quotes(staged_lines(spark, data_dir))
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 23-column quote fact built from the landed lines of ``data_dir``."""
+def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23-column quote fact as one plan from the landed lines of ``data_dir``."""
     return enrich_quotes(cleaned_quotes(spark, data_dir))
+
+
+MATERIALIZE_CONF = "cropcast.fact.materialize"
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and modification times of the fact's input files (a listing, no data read)."""
+    jvm = spark._jvm
+    sig = []
+    for name in ("raw_files", "price_quotes_raw"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            sig.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(sig))
+
+
+def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23-column quote fact of ``data_dir``, built once per input version and session.
+
+    The first call builds the fact and writes it as a Parquet table
+    (partitioned by commodity and year) under the session's checkpoint
+    folder; later calls for the same unchanged inputs read that table, so
+    every report gets column pruning, filter pushdown and partition pruning
+    instead of re-running the cleaning. Set ``cropcast.fact.materialize`` to
+    ``false`` to get the single un-materialised plan instead.
+    """
+    if spark.conf.get(MATERIALIZE_CONF, "true").lower() != "true":
+        return build_fact(spark, data_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _input_signature(spark, data_dir))
+    path = _PUBLISHED.get(key)
+    if path is None:
+        import uuid
+
+        from cropcast.session import ensure_checkpoint_dir
+
+        path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
+        build_fact(spark, data_dir).write.partitionBy("commodity", "year").parquet(path)
+        _PUBLISHED[key] = path
+    return spark.read.parquet(path).select(*FACT_COLUMNS)

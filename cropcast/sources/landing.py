@@ -83,3 +83,53 @@ def stage_lines(raw_files: DataFrame, lines: DataFrame, **kwargs) -> DataFrame:
     return lines.join(files, "source_file", "inner").select(
         "source_file", "landed_at", *RAW_COLUMNS
     )
+
+
+def read_landed_csv(spark, path: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> tuple[DataFrame, DataFrame]:
+    """Register and read a folder of landed quote CSV files whose headers differ.
+
+    Returns ``(registry, lines)`` shaped like the ``raw_files`` and
+    ``price_quotes_raw`` tables: one registry row per file (path, modification
+    time as ``landed_at``, first line as ``header_line``) and one all-text row
+    per data line of every file with a usable header, standard columns only.
+
+    The header of each file is its first line, found from the first block of
+    the file. Files are then read once per distinct header (a handful of
+    export formats), each with the column names its header gives, and the
+    readings are unioned by name.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value"),
+    )
+    registry = (
+        text.where(F.col("_block") == 0)
+        .groupBy("source_file", "landed_at")
+        .agg(F.min_by("value", "_pos").alias("header_line"))
+    )
+    checked = classify_files(registry, aliases=aliases).where(F.col("usable"))
+    # One row per distinct header: the number of export formats, not of files.
+    formats = checked.groupBy("header_line", "columns").agg(F.collect_list("source_file").alias("files")).collect()
+    parts = []
+    for fmt in formats:
+        names = list(fmt["columns"])
+        seen: dict[str, int] = {}
+        unique = []
+        for n in names:
+            seen[n] = seen.get(n, 0) + 1
+            unique.append(n if seen[n] == 1 else f"_{n}_{seen[n]}")
+        schema = ", ".join(f"`{n}` string" for n in unique)
+        df = spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(list(fmt["files"]))
+        parts.append(
+            df.select(F.col("_metadata.file_path").alias("source_file"), *[F.col(c) for c in RAW_COLUMNS])
+        )
+    if not parts:
+        empty = ", ".join(["source_file string", *[f"{c} string" for c in RAW_COLUMNS]])
+        return registry, spark.createDataFrame([], empty)
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    return registry, lines

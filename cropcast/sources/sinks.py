@@ -132,3 +132,13 @@ def row_count_manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> Da
 def lines_text(lines: DataFrame) -> DataFrame:
     """Text column only, for writing."""
     return lines.select(F.col("text"))
+
+
+def read_published_fact(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact of the latest published cleaning run under ``out_dir``; clear error when none exists."""
+    from cropcast.config import FACT_COLUMNS
+
+    run = current_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no published cleaning run under {out_dir}")
+    return spark.read.parquet(f"{run}/quote_fact").select(*FACT_COLUMNS)

@@ -73,3 +73,13 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-6, ordered: bool =
         exp = sorted(exp, key=_sort_key)
     for i, (g, e) in enumerate(zip(got, exp)):
         assert _close(g, e, rel), f"row {i} differs:\n spark  {g}\n duckdb {e}"
+
+
+def assert_frames_close(got_df, expected_df, rel: float = 1e-9):
+    """Two DataFrames hold the same rows, doubles equal up to summation-order rounding."""
+    assert got_df.columns == expected_df.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in got_df.collect()), key=_sort_key)
+    exp = sorted((tuple(_norm(x) for x in r) for r in expected_df.collect()), key=_sort_key)
+    assert len(got) == len(exp)
+    for i, (g, e) in enumerate(zip(got, exp)):
+        assert _close(g, e, rel), f"row {i} differs:\n got      {g}\n expected {e}"
