@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cropcast.config import ANOMALY_Z
 from cropcast.functions.calendar import month_name
 from cropcast.functions.formatting import grouped_number, safe_ratio
+from cropcast.operators.combine import attach_scalars
 from cropcast.operators.features import commodity_stats
 
 SPIKE = "High Price Spike"
@@ -126,11 +127,13 @@ def anomaly_totals(q: DataFrame) -> DataFrame:
         F.count_if(flagged & (F.col("price_z_score") > 0)).alias("spikes"),
         F.count_if(flagged & (F.col("price_z_score") < 0)).alias("drops"),
     ).withColumn("anomaly_rate_pct", safe_ratio(100 * F.col("anomalies"), F.col("quotes")))
-    # Each part is a global aggregate, so exactly one row: the joins pair single rows.
-    out = (
-        totals.crossJoin(_leader(q, F.col("commodity"), "commodity"))
-        .crossJoin(_leader(q, F.col("state"), "state"))
-        .crossJoin(_leader(q, month_name(F.col("arrival_date")), "month"))
+    # Each part is a global aggregate, so exactly one row.
+    out = attach_scalars(
+        attach_scalars(
+            attach_scalars(totals, _leader(q, F.col("commodity"), "commodity")),
+            _leader(q, F.col("state"), "state"),
+        ),
+        _leader(q, month_name(F.col("arrival_date")), "month"),
     )
     return out.select(
         "quotes", "anomalies", "anomaly_rate_pct", "spikes", "drops",

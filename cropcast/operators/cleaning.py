@@ -31,6 +31,7 @@ from cropcast.config import (
     TARGET_COMMODITIES,
 )
 from cropcast.functions.parsing import parse_date, parse_price
+from cropcast.operators.combine import attach_scalars
 from cropcast.functions.text import (
     canonical_choice,
     collapse_spaces,
@@ -201,8 +202,7 @@ def cleaning_report(
     alias_map = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv]) if aliases else F.create_map().cast("map<string,string>")
     policy = F.create_map(*[F.lit(x) for kv in MISSING_VALUE_POLICY.items() for x in kv])
     return (
-        per_rule.crossJoin(out)
-        .crossJoin(files)
+        attach_scalars(attach_scalars(per_rule, out), files)
         .select(
             "input_rows",
             "rows_removed_non_target_commodity",

@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from cropcast.config import MIN_OBSERVATIONS, ROLLING_DAYS, SEASON_ORDER
 from cropcast.functions.formatting import inr_whole, safe_ratio
 from cropcast.functions.text import shorten_label
+from cropcast.operators.combine import attach_scalars
 from cropcast.operators.features import rolling_daily_mean
 
 FLAG_CAP = 20000.0
 
 
-def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate (e.g. a global maximum) to every row."""
-    return df.crossJoin(F.broadcast(scalars))
-
-
 def national_kpis(q: DataFrame) -> DataFrame:
     """One row of national cards."""
     return q.agg(
@@ -232,13 +228,30 @@ QUOTE_COLUMNS = (
 def scatter_sample(q: DataFrame, n: int = 2500, seed: int = 42, cap: float = FLAG_CAP) -> DataFrame:
     """Up to n normal and n flagged quotes, drawn without replacement in a seed-fixed hash order.
 
-    Each row's place in the draw is a hash of the seed and its quote columns,
-    so the same seed and input give the same rows on any partitioning. The
-    rank filter becomes a per-task top-n before the shuffle.
+    Each row's place in the draw is a uniform number in [0, 1) taken from a
+    hash of the seed and its quote columns, so the same seed and input give
+    the same rows on any partitioning. A class of N rows first keeps the rows
+    below a cut of about 4n / N (a distributed, per-task filter), and only
+    those few candidates are ranked. If a class ever kept fewer than
+    min(n, N) candidates, it is ranked in full instead, so the draw is exact.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in QUOTE_COLUMNS])
-    w = Window.partitionBy("anomaly_flag").orderBy(key, *QUOTE_COLUMNS)
-    picked = q.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in QUOTE_COLUMNS]), 11).cast("double") / float(1 << 53)
+    keyed = q.withColumn("_u", u)
+    # One row per anomaly_flag value (0 or 1): a bounded broadcast.
+    sizes = q.groupBy("anomaly_flag").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_cut", F.least(F.lit(1.0), (4.0 * n + 64.0) / F.col("_n"))
+    )
+    cand = keyed.join(F.broadcast(sizes), "anomaly_flag").where(F.col("_u") < F.col("_cut"))
+    short = (
+        cand.groupBy("anomaly_flag", "_n").agg(F.count(F.lit(1)).alias("_kept"))
+        .where(F.col("_kept") < F.least(F.lit(n), F.col("_n")))
+        .select("anomaly_flag").collect()
+    )
+    if short:
+        full = keyed.where(F.col("anomaly_flag").isin([r["anomaly_flag"] for r in short]))
+        cand = cand.where(~F.col("anomaly_flag").isin([r["anomaly_flag"] for r in short])).select(*keyed.columns).unionByName(full)
+    w = Window.partitionBy("anomaly_flag").orderBy("_u", *QUOTE_COLUMNS)
+    picked = cand.select(*keyed.columns).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     flagged = F.col("anomaly_flag") == 1
     return picked.select(
         *QUOTE_COLUMNS[:9],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cropcast.config import ROLLING_DAYS, SEASON_ORDER
 from cropcast.functions.calendar import calendar_columns
 from cropcast.functions.formatting import rupee_label, safe_ratio
+from cropcast.operators.combine import attach_scalars
 
 
 def basic_measures(q: DataFrame, by: Sequence[str] = ("commodity", "state")) -> DataFrame:
@@ -103,9 +104,8 @@ def rolling_30d_price(q: DataFrame, by: Sequence[str] = ("commodity",), days: in
     daily = q.groupBy(*by, "arrival_date").agg(
         F.sum("modal_price").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
-    bounds = date_bounds(q).withColumn("_k", F.lit(1))
-    groups = q.select(*by).distinct().withColumn("_k", F.lit(1))
-    spine = groups.join(F.broadcast(bounds), "_k").select(
+    groups = q.select(*by).distinct()
+    spine = attach_scalars(groups, date_bounds(q)).select(
         *by, F.explode(F.sequence("first_date", "last_date")).alias("date")
     )
     filled = spine.join(

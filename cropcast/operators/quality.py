@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS, SEASON_ORDER
+from cropcast.operators.combine import attach_scalars
 from cropcast.session import ensure_checkpoint_dir
 
 
@@ -29,7 +30,7 @@ def validate_quotes(q: DataFrame) -> DataFrame:
     sd = q.groupBy("commodity").agg(F.stddev_samp("modal_price").alias("sd"))
     degenerate = sd.agg(F.count_if(F.col("sd").isNull() | (F.col("sd") == 0)).alias("degenerate_commodity"))
     names = ["empty_table", "null_arrival_date", "null_modal_price", "degenerate_commodity"]
-    return _unpivot_counts(base.crossJoin(degenerate), names, "check", "violations")
+    return _unpivot_counts(attach_scalars(base, degenerate), names, "check", "violations")
 
 
 NOT_NULL_COLUMNS = (

@@ -96,8 +96,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool = True) -> str:
     """Run the cleaning job from the tables of ``data_dir`` into a new run folder of ``out_dir``.
 
-    Writes, in order: the staged lines and the unusable files, the fact
-    (built from the written staged table, partitioned by commodity and year),
+    Writes, in order: the staged lines and the unusable files, the distinct
+    cleaned quotes, the fact (built from the written quotes, partitioned by
+    commodity and year),
     the CSV export sorted by date, commodity, state, district and market, the
     one-row JSON audit with its source-file list, and the quarantine. The run
     is then published atomically; the folder of the published run is returned.
@@ -112,7 +113,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     sinks.write_table(landing.unusable_files(files), f"{base}/unusable_files")
 
     staged = spread_small_input(spark.read.parquet(f"{base}/staged_lines"))
-    fact_df = build_fact(C.standardize_raw_quotes(staged))
+    sinks.write_table(C.standardize_raw_quotes(staged), f"{base}/quotes")
+    fact_df = build_fact(spark.read.parquet(f"{base}/quotes"))
     sinks.write_table(fact_df, f"{base}/quote_fact", partition_by=["commodity", "year"])
 
     written = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)

@@ -56,6 +56,20 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_quotes(cleaned_quotes(spark, data_dir))
 
 
+def write_fact(spark: SparkSession, quotes: DataFrame, base: str) -> str:
+    """Write the cleaned quotes, then the fact built from them; returns the fact's path.
+
+    The rows, their daily series means and the commodity statistics all read
+    the cleaned quotes. Reading them from a written table means the cleaning
+    rules run once (and a lost executor re-reads files rather than re-running
+    them), where one plan could evaluate them once per branch.
+    """
+    quotes.write.parquet(f"{base}/quotes")
+    fact_path = f"{base}/fact"
+    enrich_quotes(spark.read.parquet(f"{base}/quotes")).write.partitionBy("commodity", "year").parquet(fact_path)
+    return fact_path
+
+
 MATERIALIZE_CONF = "cropcast.fact.materialize"
 _PUBLISHED: dict[tuple, str] = {}
 
@@ -93,7 +107,7 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
         from cropcast.session import ensure_checkpoint_dir
 
-        path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
-        build_fact(spark, data_dir).write.partitionBy("commodity", "year").parquet(path)
+        base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
+        path = write_fact(spark, cleaned_quotes(spark, data_dir), base)
         _PUBLISHED[key] = path
     return spark.read.parquet(path).select(*FACT_COLUMNS)
