@@ -15,9 +15,22 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
+def _separator(fmt: str) -> str | None:
+    return next((ch for ch in fmt if not ch.isalpha()), None)
+
+
 def parse_date(col: Column, formats: Iterable[str] = DATE_FORMATS) -> Column:
-    """The first format that parses the whole value wins; no format gives NULL."""
-    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
+    """The first format that parses the whole value wins; no format gives NULL.
+
+    A format is only tried on values that contain its separator (a value
+    without '-' cannot be yyyy-MM-dd), which skips most failing parse attempts.
+    """
+    tries = []
+    for f in formats:
+        sep = _separator(f)
+        attempt = F.try_to_date(col, f)
+        tries.append(F.when(col.contains(sep), attempt) if sep else attempt)
+    return F.coalesce(*tries)
 
 
 def parse_price(col: Column) -> Column:

@@ -121,7 +121,12 @@ def standardize_raw_quotes(staged: DataFrame, **rule_kwargs) -> DataFrame:
     return passing_quotes(apply_row_rules(staged, **rule_kwargs)).distinct()
 
 
-def quarantine_rejected(staged: DataFrame, num_partitions: int | None = None, **rule_kwargs) -> DataFrame:
+def quarantine_rejected(
+    staged: DataFrame | None,
+    num_partitions: int | None = None,
+    checked: DataFrame | None = None,
+    **rule_kwargs,
+) -> DataFrame:
     """Every staged line that cleaning rejects, with the first rule it fails.
 
     Lines failing rules 1-4 pass straight through. For rule 5, identical lines
@@ -129,8 +134,10 @@ def quarantine_rejected(staged: DataFrame, num_partitions: int | None = None, **
     kept, and the remaining copies are emitted again. Counts carry a salt (the
     input partition) and are spread over tasks before being expanded, so a
     quote copied millions of times is not written out by a single task.
+    ``checked`` (the output of ``apply_row_rules``) may be given instead of
+    ``staged`` when it has been computed already.
     """
-    checked = apply_row_rules(staged, **rule_kwargs)
+    checked = apply_row_rules(staged, **rule_kwargs) if checked is None else checked
     raw_cols = [RAW_PREFIX + c for c in RAW_COLUMNS]
     out_cols = ["source_file", *[F.col(RAW_PREFIX + c).alias(c) for c in RAW_COLUMNS], "reject_reason"]
 
@@ -164,19 +171,21 @@ def quarantine_rejected(staged: DataFrame, num_partitions: int | None = None, **
 
 
 def cleaning_report(
-    staged: DataFrame,
+    staged: DataFrame | None,
     fact: DataFrame,
     registry_files: DataFrame | None = None,
     aliases: Mapping[str, str] = STATE_ALIASES,
+    checked: DataFrame | None = None,
     **rule_kwargs,
 ) -> DataFrame:
     """One-row audit: input lines, removals per rule, aliased states, output figures.
 
     ``input_rows`` equals ``output_rows`` plus all removals. ``source_files``
     lists the files read (the staged lines' files, or ``registry_files`` when
-    given, e.g. the usable files of the registry).
+    given, e.g. the usable files of the registry). ``checked`` may replace
+    ``staged`` when the rules have been applied already.
     """
-    checked = apply_row_rules(staged, aliases=aliases, **rule_kwargs)
+    checked = apply_row_rules(staged, aliases=aliases, **rule_kwargs) if checked is None else checked
     per_rule = checked.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("reject_reason") == "non_target_commodity").alias("rows_removed_non_target_commodity"),
@@ -195,7 +204,7 @@ def cleaning_report(
         F.coalesce(F.sum("price_volatility_flag"), F.lit(0)).cast("bigint").alias("volatility_flag_rows"),
         F.coalesce(F.sum("price_consistency_flag"), F.lit(0)).cast("bigint").alias("modal_outside_min_max_rows_retained"),
     )
-    files_src = registry_files if registry_files is not None else staged
+    files_src = registry_files if registry_files is not None else checked
     files = files_src.select("source_file").distinct().agg(
         F.sort_array(F.collect_list("source_file")).alias("source_files")
     )

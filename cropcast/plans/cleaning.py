@@ -96,9 +96,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool = True) -> str:
     """Run the cleaning job from the tables of ``data_dir`` into a new run folder of ``out_dir``.
 
-    Writes, in order: the staged lines and the unusable files, the distinct
-    cleaned quotes, the fact (built from the written quotes, partitioned by
-    commodity and year),
+    Writes, in order: the staged lines and the unusable files, the lines
+    with their cleaned values and first failed rule (so the text rules run
+    once), the distinct cleaned quotes, the fact (built from the written
+    quotes, partitioned by commodity and year),
     the CSV export sorted by date, commodity, state, district and market, the
     one-row JSON audit with its source-file list, and the quarantine. The run
     is then published atomically; the folder of the published run is returned.
@@ -113,7 +114,9 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     sinks.write_table(landing.unusable_files(files), f"{base}/unusable_files")
 
     staged = spread_small_input(spark.read.parquet(f"{base}/staged_lines"))
-    sinks.write_table(C.standardize_raw_quotes(staged), f"{base}/quotes")
+    sinks.write_table(C.apply_row_rules(staged), f"{base}/checked_lines")
+    checked = spark.read.parquet(f"{base}/checked_lines")
+    sinks.write_table(C.passing_quotes(checked).distinct(), f"{base}/quotes")
     fact_df = build_fact(spark.read.parquet(f"{base}/quotes"))
     sinks.write_table(fact_df, f"{base}/quote_fact", partition_by=["commodity", "year"])
 
@@ -123,8 +126,9 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
         order_by=["arrival_date", "commodity", "state", "district", "market"],
     )
     registry = landing.usable_files(files).select("source_file")
-    sinks.write_json_report(C.cleaning_report(staged, written, registry_files=registry), f"{base}/cleaning_report")
-    sinks.write_table(C.quarantine_rejected(staged), f"{base}/quarantine")
+    report = C.cleaning_report(None, written, registry_files=registry, checked=checked)
+    sinks.write_json_report(report, f"{base}/cleaning_report")
+    sinks.write_table(C.quarantine_rejected(None, checked=checked), f"{base}/quarantine")
     if publish:
         sinks.publish_run(spark, out_dir, run)
     return base

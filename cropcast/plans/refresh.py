@@ -8,6 +8,8 @@ published atomically.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.config import FACT_COLUMNS
@@ -88,18 +90,24 @@ def derived_outputs(q: DataFrame, features: DataFrame, pages: DataFrame) -> dict
     }
 
 
-def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Clean once, write every derived output under the run folder, publish; returns (output, rows)."""
     base = run_cleaning(spark, data_dir, out_dir, publish=False)
     q = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)
     outputs = derived_outputs(
         q, read_table(spark, data_dir, "boundary_features"), read_table(spark, data_dir, "feed_pages")
     )
-    written = {}
-    for name, df in outputs.items():
+    def write(item):
+        name, df = item
         path = f"{base}/outputs/{name}"
         sinks.write_table(df, path)
-        written[name] = spark.read.parquet(path)
+        return name, path
+
+    # The outputs are independent jobs over the same written fact; submitting
+    # them from a few threads lets the scheduler overlap their small stages.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        paths = dict(pool.map(write, outputs.items()))
+    written = {name: spark.read.parquet(path) for name, path in paths.items()}
     sinks.publish_run(spark, out_dir, base.rstrip("/").rsplit("/", 1)[-1])
     return sinks.row_count_manifest(spark, written)
 
