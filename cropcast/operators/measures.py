@@ -214,8 +214,13 @@ def slice_quotes(
     cond = F.lit(True)
     if date_from is not None:
         cond = cond & (F.col("arrival_date") >= F.lit(date_from).cast("date"))
+        if "year" in q.columns:
+            # Implied by the date bound; lets a fact stored by year skip whole partitions.
+            cond = cond & (F.col("year") >= F.year(F.lit(date_from).cast("date")))
     if date_to is not None:
         cond = cond & (F.col("arrival_date") <= F.lit(date_to).cast("date"))
+        if "year" in q.columns:
+            cond = cond & (F.col("year") <= F.year(F.lit(date_to).cast("date")))
     for col, values in (("commodity", commodities), ("season", seasons), ("state", states),
                         ("variety", varieties), ("grade", grades)):
         if values is not None:
