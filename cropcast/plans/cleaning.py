@@ -15,7 +15,7 @@ from cropcast.operators import cleaning as C
 from cropcast.operators import quality as Q
 from cropcast.operators.features import enrich_quotes as build_fact
 from cropcast.plans.sql import over_fact
-from cropcast.plans.tables import fact, read_table, spread_small_input
+from cropcast.plans.tables import checked_lines, fact, read_table, spread_small_input
 from cropcast.session import ensure_checkpoint_dir
 from cropcast.sources import landing
 from cropcast.sources import sinks
@@ -45,7 +45,7 @@ def unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid quotes with normalised names, parsed dates and numeric prices."""
-    return C.standardize_raw_quotes(_staged(spark, data_dir, require_usable=False))
+    return C.passing_quotes(checked_lines(spark, data_dir)).distinct()
 
 
 def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,13 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row audit of the cleaning run."""
-    staged = _staged(spark, data_dir, require_usable=False)
     registry = landing.usable_files(read_table(spark, data_dir, "raw_files")).select("source_file")
-    return C.cleaning_report(staged, build_fact(C.standardize_raw_quotes(staged)), registry_files=registry)
+    return C.cleaning_report(None, fact(spark, data_dir), registry_files=registry, checked=checked_lines(spark, data_dir))
 
 
 def quarantine_rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line that cleaning rejects, with the first rule it fails."""
-    return C.quarantine_rejected(_staged(spark, data_dir, require_usable=False))
+    return C.quarantine_rejected(None, checked=checked_lines(spark, data_dir))
 
 
 def assign_record_id(spark: SparkSession, data_dir: str) -> DataFrame:

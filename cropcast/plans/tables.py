@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.config import FACT_COLUMNS
-from cropcast.operators.cleaning import standardize_raw_quotes
+from cropcast.operators.cleaning import apply_row_rules, passing_quotes, standardize_raw_quotes
 from cropcast.operators.features import enrich_quotes
 from cropcast.sources.landing import stage_lines
 
@@ -88,26 +88,48 @@ def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(sorted(sig))
 
 
+def _materialize(spark: SparkSession, data_dir: str) -> str:
+    """The folder of this session's written checked lines, quotes and fact for the current inputs.
+
+    Built on first use: a failed build is forgotten, so the next call tries again.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _input_signature(spark, data_dir))
+    base = _PUBLISHED.get(key)
+    if base is not None:
+        return base
+    import uuid
+
+    from cropcast.session import ensure_checkpoint_dir
+
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
+    apply_row_rules(staged_lines(spark, data_dir)).write.parquet(f"{base}/checked_lines")
+    checked = spark.read.parquet(f"{base}/checked_lines")
+    write_fact(spark, passing_quotes(checked).distinct(), base)
+    _PUBLISHED[key] = base
+    return base
+
+
+def checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines with their cleaned values and first failed rule (``apply_row_rules``).
+
+    Written once per session and input version next to the fact (see ``fact``).
+    """
+    if spark.conf.get(MATERIALIZE_CONF, "true").lower() != "true":
+        return apply_row_rules(staged_lines(spark, data_dir))
+    return spark.read.parquet(f"{_materialize(spark, data_dir)}/checked_lines")
+
+
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23-column quote fact of ``data_dir``, built once per input version and session.
 
-    The first call builds the fact and writes it as a Parquet table
-    (partitioned by commodity and year) under the session's checkpoint
-    folder; later calls for the same unchanged inputs read that table, so
-    every report gets column pruning, filter pushdown and partition pruning
-    instead of re-running the cleaning. Set ``cropcast.fact.materialize`` to
-    ``false`` to get the single un-materialised plan instead.
+    The first call applies the row rules to the staged lines and writes the
+    result, then the distinct valid quotes, then the fact (partitioned by
+    commodity and year), all under the session's checkpoint folder. Later
+    calls for the same unchanged inputs read those tables, so every report
+    gets column pruning, filter pushdown and partition pruning instead of
+    re-running the cleaning. Set ``cropcast.fact.materialize`` to ``false``
+    to get the single un-materialised plan instead.
     """
     if spark.conf.get(MATERIALIZE_CONF, "true").lower() != "true":
         return build_fact(spark, data_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _input_signature(spark, data_dir))
-    path = _PUBLISHED.get(key)
-    if path is None:
-        import uuid
-
-        from cropcast.session import ensure_checkpoint_dir
-
-        base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
-        path = write_fact(spark, cleaned_quotes(spark, data_dir), base)
-        _PUBLISHED[key] = path
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.parquet(f"{_materialize(spark, data_dir)}/fact").select(*FACT_COLUMNS)
