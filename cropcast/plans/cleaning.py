@@ -208,3 +208,17 @@ UNION ALL SELECT 'month_range', count(*) FILTER (WHERE month_number NOT BETWEEN
 UNION ALL SELECT 'quarter_domain', count(*) FILTER (WHERE quarter NOT IN ('Q1', 'Q2', 'Q3', 'Q4')) FROM fact
 UNION ALL SELECT 'season_domain', count(*) FILTER (WHERE season NOT IN ('Kharif', 'Rabi', 'Zaid')) FROM fact
 """)
+
+UNUSABLE_FILES_SQL = over_fact("""
+SELECT source_file, landed_at, header_line,
+       CASE WHEN header_line IS NULL THEN 'missing column'
+            WHEN greatest(len(list_filter(names, lambda n: n = 'state')), len(list_filter(names, lambda n: n = 'district')),
+                          len(list_filter(names, lambda n: n = 'market')), len(list_filter(names, lambda n: n = 'commodity')),
+                          len(list_filter(names, lambda n: n = 'variety')), len(list_filter(names, lambda n: n = 'grade')),
+                          len(list_filter(names, lambda n: n = 'arrival_date')), len(list_filter(names, lambda n: n = 'min_price')),
+                          len(list_filter(names, lambda n: n = 'max_price')), len(list_filter(names, lambda n: n = 'modal_price'))) > 1
+                 THEN 'duplicate column'
+            ELSE 'missing column' END AS reason
+FROM header_std
+WHERE source_file NOT IN (SELECT source_file FROM usable_files)
+""")
