@@ -162,3 +162,17 @@ def test_header_checks(spark):
     ).withColumn("landed_at", F.current_timestamp())
     got = {r["source_file"]: r["reason"] for r in landing.classify_files(files).collect()}
     assert got == {"a": None, "b": "duplicate column", "c": "missing column", "d": None, "e": "missing column"}
+
+
+def test_unusable_files_are_listed_with_reasons(spark):
+    files = spark.createDataFrame(
+        [
+            ("ok.csv", "state,district,market,commodity,variety,grade,arrival_date,min_price,max_price,modal_price"),
+            ("two_dates.csv", "State,District,Market,Commodity,Variety,Grade,Date,Price Date,Min Price,Max Price,Modal Price"),
+            ("no_grade.csv", "State,District,Market,Commodity,Variety,Arrival Date,Min Price,Max Price,Modal Price"),
+        ],
+        "source_file string, header_line string",
+    ).withColumn("landed_at", F.current_timestamp())
+    got = {r["source_file"]: r["reason"] for r in landing.unusable_files(files).collect()}
+    assert got == {"two_dates.csv": "duplicate column", "no_grade.csv": "missing column"}
+    assert [r["source_file"] for r in landing.usable_files(files).collect()] == ["ok.csv"]
