@@ -30,8 +30,8 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with UTC time, adaptive execution and no web UI.
 
-    On a cluster the package itself is sent to the executors, whose Python
-    workers run parts of it (forecasts, for example).
+    The package itself is sent to the executors, whose Python workers run
+    parts of it (forecasts, for example).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,8 +44,7 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not is_single_machine(spark):
-        spark.sparkContext.addPyFile(package_archive())
+    spark.sparkContext.addPyFile(package_archive())
     return spark
 
 
