@@ -32,9 +32,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 #: Signature components; each has four bits in the sketch.
-COMPONENTS = 128
-#: Equal four-bit fields asked of a sketch. Texts of similarity 0.8 have 104 on average, with a deviation of 4.4.
-LEAST_EQUAL = 84
+COMPONENTS = 256
+#: Equal four-bit fields asked of a sketch. Texts of similarity 0.8 have 208 on average, with a deviation of 6.2.
+LEAST_EQUAL = 189
 FIELD_LOWS = 0x1111111111111111
 #: Bits of the filter that keeps texts which no pair needs out of the shuffle.
 FILTER_BITS = 1 << 24
@@ -178,8 +178,8 @@ def alike(one: Column, other: Column) -> Column:
     return different <= COMPONENTS - LEAST_EQUAL
 
 
-def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Drop most texts that occur in no pair, before they are shuffled.
+def only_needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most texts that are not among the ids of a one-column table, before they are shuffled.
 
     Ids are hashed into a bit map of fixed size, which is broadcast as at most
     ``FILTER_BITS`` / 64 numbers. A text that shares its bit with another stays.
@@ -189,7 +189,7 @@ def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         at = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
         return F.floor(at / 64), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(at, F.lit(64)).cast("int"))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    ids = ids.toDF("id")
     place, mask = bit("id")
     bitmap = ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits"))
     place, mask = bit("id")
@@ -199,7 +199,7 @@ def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are near copies."""
-    needed = only_needed(texts, pairs)
+    needed = only_needed(texts, pairs.select("a").union(pairs.select("b")))
     one = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     other = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(other, "b")
@@ -242,7 +242,7 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     groups = signed.groupBy("digest").agg(F.min("id").alias("node"))
     groups = write_interim(groups, "texts")
     nodes = signed.join(groups, (signed["digest"] == groups["digest"]) & (F.col("id") == F.col("node")))
-    buckets = nodes.select("node", "sketch", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", "sketch", "bands", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = write_interim(buckets.join(shared, "bucket"), "buckets")
 
@@ -260,14 +260,15 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
         joined = rows.join(labels.select(F.col("node").alias(node), F.col("label").alias(label)), node, "left")
         return joined.withColumn(label, F.coalesce(label, node))
 
-    placed = labelled(members.select("bucket", "node", "sketch"), "node", "label")
+    placed = labelled(members.select("bucket", "node", "sketch", "bands"), "node", "label")
     placed = placed.join(labelled(centres.select("bucket", "a"), "a", "central"), "bucket")
     apart = (F.col("label") != F.col("central")).alias("apart")
-    placed = write_interim(placed.select("bucket", "node", "sketch", "label", apart), "placed")
+    placed = write_interim(placed.select("bucket", "node", "sketch", "bands", "label", apart), "placed")
     unseen = F.expr("x.bucket = y.bucket and x.label != y.label and (not y.apart or x.node < y.node)")
-    both = unseen & alike(F.col("x.sketch"), F.col("y.sketch"))
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")
+    both = unseen & alike(F.col("x.sketch"), F.col("y.sketch")) & once
     rest = placed.where("apart").alias("x").join(placed.alias("y"), both)
-    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     more = write_interim(verified(write_interim(rest, "pairs"), texts), "links")
     if not more.isEmpty():
         labels = connected(links.union(more))
