@@ -242,9 +242,10 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     groups = signed.groupBy("digest").agg(F.min("id").alias("node"))
     groups = write_interim(groups, "texts")
     nodes = signed.join(groups, (signed["digest"] == groups["digest"]) & (F.col("id") == F.col("node")))
-    buckets = nodes.select("node", "sketch", "bands", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = write_interim(buckets.join(shared, "bucket"), "buckets")
+    shared = write_interim(buckets.join(shared, "bucket"), "shared")
+    members = write_interim(shared.join(nodes.select("node", "sketch", "bands"), "node"), "buckets")
 
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     central = members.join(weights, "node").groupBy("bucket")
