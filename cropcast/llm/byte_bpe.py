@@ -168,7 +168,10 @@ class BpeCodec:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = vocabulary.value.tokens.__getitem__
             for rows in batches:
-                yield pa.array([b"".join(map(token, row.as_py() or ())) for row in rows], pa.binary())
+                ids = rows.flatten().to_numpy()
+                ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+                parts = (ids[start:end].tolist() for start, end in zip([0, *ends[:-1]], ends, strict=True))
+                yield pa.array([b"".join(map(token, part)) for part in parts], pa.binary())
 
         self._encode, self._decode = encode, decode
 

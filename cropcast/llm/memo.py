@@ -14,7 +14,7 @@ class Memo(dict):
     bounds its memory at about 200 bytes a word.
     """
 
-    def __init__(self, compute: Callable[[str], object], size: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[str], object], size: int = 1_200_000) -> None:
         super().__init__()
         self.compute, self.size = compute, size
 
