@@ -180,29 +180,21 @@ def most_reported_markets(q: DataFrame, k: int = 8) -> DataFrame:
 def price_distribution(q: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers at 1.5 IQR, outlier count.
 
-    Quartiles come from one aggregate; a second aggregate over the rows
-    joined to their group's fences finds the whiskers and outliers.
+    Rows are first counted by group and price. Quartiles, whiskers and outliers
+    all come from these counts, so no shuffle ever holds a group's raw rows.
     """
-    quart = q.groupBy(*by).agg(
-        F.min("modal_price").alias("minimum"),
-        F.percentile("modal_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_p"),
-        F.max("modal_price").alias("maximum"),
-    ).select(
-        *by, "minimum",
-        F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("median"), F.col("_p")[2].alias("q3"), "maximum",
-    ).withColumns({
-        "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-        "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
-    })
-    rows = q.select(*by, "modal_price").join(quart.select(*by, "_lo", "_hi"), list(by))
-    v = F.col("modal_price")
-    whiskers = rows.groupBy(*by).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
-    )
-    return quart.join(whiskers, list(by)).select(
-        *by, "minimum", "q1", "median", "q3", "maximum", "lower_whisker", "upper_whisker", "outliers"
+    counts = q.where(F.col("modal_price").isNotNull()).groupBy(*by, "modal_price").agg(F.count("*").alias("_rows"))
+    at = F.percentile("modal_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_rows"))
+    quartiles = counts.groupBy(*by).agg(
+        F.min("modal_price").alias("minimum"), at.alias("_at"), F.max("modal_price").alias("maximum")
+    ).select(*by, "minimum", *(F.col("_at")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))), "maximum")
+    price, reach = F.col("modal_price"), 1.5 * (F.col("q3") - F.col("q1"))
+    inside = price.between(F.col("q1") - reach, F.col("q3") + reach)
+    figures = ["minimum", "q1", "median", "q3", "maximum"]
+    return counts.join(quartiles, list(by)).groupBy(*by, *figures).agg(
+        F.min(F.when(inside, price)).alias("lower_whisker"),
+        F.max(F.when(inside, price)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_rows"))), F.lit(0)).alias("outliers"),
     )
 
 
@@ -228,30 +220,13 @@ QUOTE_COLUMNS = (
 def scatter_sample(q: DataFrame, n: int = 2500, seed: int = 42, cap: float = FLAG_CAP) -> DataFrame:
     """Up to n normal and n flagged quotes, drawn without replacement in a seed-fixed hash order.
 
-    Each row's place in the draw is a uniform number in [0, 1) taken from a
-    hash of the seed and its quote columns, so the same seed and input give
-    the same rows on any partitioning. A class of N rows first keeps the rows
-    below a cut of about 4n / N (a distributed, per-task filter), and only
-    those few candidates are ranked. If a class ever kept fewer than
-    min(n, N) candidates, it is ranked in full instead, so the draw is exact.
+    A row's place in the draw is a hash of the seed and its quote columns, so
+    the same seed and input give the same rows on any partitioning. Each class
+    is an ordered limit: every task keeps its first n rows, and only those meet.
     """
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in QUOTE_COLUMNS]), 11).cast("double") / float(1 << 53)
-    keyed = q.withColumn("_u", u)
-    # One row per anomaly_flag value (0 or 1): a bounded broadcast.
-    sizes = q.groupBy("anomaly_flag").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_cut", F.least(F.lit(1.0), (4.0 * n + 64.0) / F.col("_n"))
-    )
-    cand = keyed.join(F.broadcast(sizes), "anomaly_flag").where(F.col("_u") < F.col("_cut"))
-    short = (
-        cand.groupBy("anomaly_flag", "_n").agg(F.count(F.lit(1)).alias("_kept"))
-        .where(F.col("_kept") < F.least(F.lit(n), F.col("_n")))
-        .select("anomaly_flag").collect()
-    )
-    if short:
-        full = keyed.where(F.col("anomaly_flag").isin([r["anomaly_flag"] for r in short]))
-        cand = cand.where(~F.col("anomaly_flag").isin([r["anomaly_flag"] for r in short])).select(*keyed.columns).unionByName(full)
-    w = Window.partitionBy("anomaly_flag").orderBy("_u", *QUOTE_COLUMNS)
-    picked = cand.select(*keyed.columns).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    place = F.xxhash64(F.lit(seed), *QUOTE_COLUMNS)
+    drawn = [q.where(F.col("anomaly_flag") == flag).orderBy(place, *QUOTE_COLUMNS).limit(n) for flag in (0, 1)]
+    picked = drawn[0].union(drawn[1])
     flagged = F.col("anomaly_flag") == 1
     return picked.select(
         *QUOTE_COLUMNS[:9],

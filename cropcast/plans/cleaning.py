@@ -15,7 +15,7 @@ from cropcast.operators import cleaning as C
 from cropcast.operators import quality as Q
 from cropcast.operators.features import enrich_quotes as build_fact
 from cropcast.plans.sql import over_fact
-from cropcast.plans.tables import checked_lines, fact, read_table, spread_small_input
+from cropcast.plans.tables import checked_lines, fact, read_table
 from cropcast.session import ensure_checkpoint_dir
 from cropcast.sources import landing
 from cropcast.sources import sinks
@@ -29,7 +29,7 @@ def _staged(spark: SparkSession, data_dir: str, require_usable: bool = True) ->
     files = read_table(spark, data_dir, "raw_files")
     if require_usable and landing.usable_files(files).isEmpty():
         raise NoUsableFileError("no landed file has a usable header")
-    lines = spread_small_input(read_table(spark, data_dir, "price_quotes_raw"))
+    lines = read_table(spark, data_dir, "price_quotes_raw")
     return landing.stage_lines(files, lines)
 
 
@@ -108,11 +108,11 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     files = read_table(spark, data_dir, "raw_files")
     if landing.usable_files(files).isEmpty():
         raise NoUsableFileError("no landed file has a usable header")
-    lines = spread_small_input(read_table(spark, data_dir, "price_quotes_raw"))
+    lines = read_table(spark, data_dir, "price_quotes_raw")
     sinks.write_table(landing.stage_lines(files, lines), f"{base}/staged_lines")
     sinks.write_table(landing.unusable_files(files), f"{base}/unusable_files")
 
-    staged = spread_small_input(spark.read.parquet(f"{base}/staged_lines"))
+    staged = spark.read.parquet(f"{base}/staged_lines")
     sinks.write_table(C.apply_row_rules(staged), f"{base}/checked_lines")
     checked = spark.read.parquet(f"{base}/checked_lines")
     sinks.write_table(C.passing_quotes(checked).distinct(), f"{base}/quotes")

@@ -14,8 +14,3 @@ FACT_SQL = (Path(__file__).with_name("fact.sql")).read_text(encoding="utf-8")
 def over_fact(select: str) -> str:
     """A complete statement: the fact CTEs followed by ``select``."""
     return FACT_SQL.rstrip() + "\n" + select.strip() + "\n"
-
-
-def over_fact_ctes(ctes: str, select: str) -> str:
-    """The fact CTEs, further CTEs (``name AS (...)`` list), then ``select``."""
-    return FACT_SQL.rstrip() + ",\n" + ctes.strip() + "\n" + select.strip() + "\n"

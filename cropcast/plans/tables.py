@@ -27,22 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than there are cores.
-
-    Text cleaning is CPU-bound; a small table stored as one file would be
-    cleaned by one task. Large inputs already span many partitions and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of landed files with a usable header (see ``sources.landing``)."""
-    lines = spread_small_input(read_table(spark, data_dir, "price_quotes_raw"))
+    lines = read_table(spark, data_dir, "price_quotes_raw")
     return stage_lines(read_table(spark, data_dir, "raw_files"), lines)
 
 

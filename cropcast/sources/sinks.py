@@ -10,7 +10,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,6 +23,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Parquet table, optionally partitioned (e.g. the fact by commodity and year)."""
     writer = df.write.mode(mode)
@@ -129,11 +133,6 @@ def row_count_manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> Da
     return spark.createDataFrame(rows, "output string, rows bigint").orderBy("output")
 
 
-def lines_text(lines: DataFrame) -> DataFrame:
-    """Text column only, for writing."""
-    return lines.select(F.col("text"))
-
-
 def read_published_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact of the latest published cleaning run under ``out_dir``; clear error when none exists."""
     from cropcast.config import FACT_COLUMNS

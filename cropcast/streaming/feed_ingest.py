@@ -10,10 +10,11 @@ Each micro-batch of feed attempts is handled by ``FeedLander.land_batch``:
 3. records of complete fetches are landed as raw CSV under the label of
    their request-date range; a label is always rewritten with everything
    complete in its range, so rewriting the same label never loses records;
-   an empty batch writes nothing;
 4. a cursor file (``last_ingested_date``, ``last_run_utc``) is added for the
-   batch after landing. A batch in which a page gave up does not move the
-   cursor; its requests are landed later if another run completes them.
+   batch after landing. The cursor stays before the first request on which a
+   page gave up, until another run completes that request.
+
+An empty batch writes nothing, and a replayed batch keeps its cursor file.
 
 Spark's checkpoint of the source offsets makes the whole loop restartable.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from cropcast.config import RAW_COLUMNS
 from cropcast.sources import sinks
 from cropcast.sources.feed import FETCH_KEYS, attempt_succeeded, audit_feed_fetches, normalize_feed_records
-from cropcast.streaming.ordered_source import read_ordered_stream
+from cropcast.streaming.table_stream import read_table_stream
 
 REQUEST_KEYS = ("request_commodity", "request_date")
 LANDED_COLUMNS = ("request_commodity", "request_date", *RAW_COLUMNS)
@@ -56,36 +57,49 @@ class FeedLander:
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.pages_path}/batch_id={batch_id}")
-        touched = batch.select(*FETCH_KEYS).distinct()
-        if touched.isEmpty():
+        if batch.isEmpty():
             return
+        folder = f"{self.pages_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        touched = spark.read.parquet(folder).select(*REQUEST_KEYS).distinct()
         seen = spark.read.parquet(self.pages_path).drop("batch_id")
-        audit = audit_feed_fetches(seen.join(touched, list(FETCH_KEYS), "left_semi"))
-        gave_up = not audit.where(F.col("status") == "failed").isEmpty()
-        done = audit.where(F.col("status") == "complete").select(*REQUEST_KEYS).distinct()
-        parsed = F.try_to_date(F.col("request_date"), "dd/MM/yyyy")
-        bounds = done.agg(F.min(parsed).alias("lo"), F.max(parsed).alias("hi")).collect()[0]
-        if bounds["lo"] is not None:
-            label = f"{bounds['lo']:%Y-%m-%d}_{bounds['hi']:%Y-%m-%d}"
-            records = self.complete_records(seen, bounds["lo"], bounds["hi"])
+        requests = self.requests(seen)
+        landed = touched.join(requests.where("complete"), list(REQUEST_KEYS), "left_semi")
+        day = F.try_to_date(F.col("request_date"), "dd/MM/yyyy")
+        first, last = landed.agg(F.min(day), F.max(day)).first()
+        if first is not None:
             (
-                records.write.mode("overwrite")
+                self.complete_records(seen, first, last)
+                .write.mode("overwrite")
                 .option("header", True)
-                .csv(f"{self.landing_path}/label={label}")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
+                .csv(f"{self.landing_path}/label={first:%Y-%m-%d}_{last:%Y-%m-%d}")
             )
-        prev = self.cursor()
-        last = prev.get("last_ingested_date")
-        if bounds["hi"] is not None and not gave_up:
-            hi = bounds["hi"].isoformat()
-            last = hi if last is None or hi > last else last
+        self.save_cursor(requests, batch_id)
+
+    def requests(self, seen: DataFrame) -> DataFrame:
+        """Each request with its day, whether some run completed it, and whether a page gave up without that."""
+        complete = F.max(F.col("status") == "complete")
+        gave_up = F.max(F.col("status") == "failed") & ~complete
+        return audit_feed_fetches(seen).groupBy(*REQUEST_KEYS).agg(complete.alias("complete"), gave_up.alias("gave_up"))
+
+    def save_cursor(self, requests: DataFrame, batch_id: int) -> None:
+        """Write the batch's cursor file, unless an earlier try of the batch did."""
+        path = f"{self.cursor_path}/{batch_id:012d}.json"
+        if sinks.path_exists(self.spark, path):
+            return
+        days = requests.select("*", F.try_to_date(F.col("request_date"), "dd/MM/yyyy").alias("day"))
+        blocked = days.agg(F.min(F.when(F.col("gave_up"), F.col("day")))).first()[0]
+        before = F.lit(True) if blocked is None else F.col("day") < F.lit(blocked)
+        last = days.where(F.col("complete") & before).agg(F.max("day")).first()[0]
         state = {
-            "last_ingested_date": last,
+            "last_ingested_date": last and last.isoformat(),
             "last_run_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
             "batch_id": batch_id,
-            "page_gave_up": gave_up,
+            "page_gave_up": blocked is not None,
         }
-        sinks.write_small_file(spark, f"{self.cursor_path}/{batch_id:012d}.json", json.dumps(state))
+        sinks.write_small_file(self.spark, path, json.dumps(state))
 
     def complete_records(self, seen: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
         """Distinct records of every complete fetch with a request date in [lo, hi]."""
@@ -130,7 +144,7 @@ def ingest_feed(spark: SparkSession, pages_path: str, out_dir: str, checkpoint_d
     processed, the offsets are checkpointed, and the query stops.
     """
     lander = FeedLander(spark, out_dir)
-    stream = read_ordered_stream(spark, pages_path, "fetched_at")
+    stream = read_table_stream(spark, pages_path)
     query = (
         stream.writeStream.foreachBatch(lander.land_batch)
         .option("checkpointLocation", checkpoint_dir)

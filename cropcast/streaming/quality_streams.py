@@ -16,7 +16,7 @@ from cropcast.config import FEED_DATE_FORMATS, RAW_COLUMNS
 from cropcast.operators.cleaning import apply_row_rules, file_rule_counts, keep_rows
 from cropcast.sources.feed import normalize_feed_records
 from cropcast.sources.landing import usable_files
-from cropcast.streaming.ordered_source import read_ordered_stream
+from cropcast.streaming.table_stream import read_table_stream
 
 
 def clean_feed_records(records: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def clean_feed_records(records: DataFrame) -> DataFrame:
 
 def stream_clean_feed_records(spark: SparkSession, pages_path: str, out_path: str, checkpoint_dir: str) -> DataFrame:
     """Clean feed records as responses arrive into a Parquet sink; returns the sink's contents."""
-    pages = read_ordered_stream(spark, pages_path, "fetched_at")
+    pages = read_table_stream(spark, pages_path)
     cleaned = clean_feed_records(normalize_feed_records(pages))
     query = (
         cleaned.writeStream.format("parquet")
@@ -45,11 +45,11 @@ def stream_file_quality(
 ) -> DataFrame:
     """Per landed file, lines passing and failing each row-level rule, as files land.
 
-    The registry is read as a stream in landing order and joined to the
+    The registry is read as a stream of its files and joined to the
     (static) line table; each file's lines arrive with its registry row, so
     each micro-batch aggregates complete files and appends them to the sink.
     """
-    files = read_ordered_stream(spark, registry_path, "landed_at")
+    files = read_table_stream(spark, registry_path)
     good = usable_files(files)
     staged = lines.join(good, "source_file", "inner")
     checked = apply_row_rules(staged, keep=("source_file", "landed_at"))

@@ -81,6 +81,37 @@ def test_ingest_equals_batch_and_survives_restart(spark, sf_medium, work):
     assert cursor.get("last_run_utc")
 
 
+def test_late_pages_replays_and_pages_that_give_up(spark):
+    """Made-up pages: day 2 gives up at first, a later file holds older timestamps, and a batch is replayed."""
+    import datetime as dt
+
+    folder = tempfile.mkdtemp(prefix="run-late-", dir="/tmp")
+    pages, out, ckpt = (os.path.join(folder, name) for name in ("pages", "out", "ckpt"))
+
+    def page(number, day, hour, records):
+        fetched = dt.datetime(2025, 3, 9, hour)
+        status = 200 if records else 503
+        return (number, number // 10, "Onion", f"0{day}/03/2025", 0, 9, number % 10, fetched, status, None, records)
+
+    def add(rows):
+        spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(pages)
+        return feed_ingest.ingest_feed(spark, pages, out, ckpt)
+
+    padded = ("Goa", "North", "  M1 ", "Onion", "Red", "FAQ", "01/03/2025", "10", "20", "15")
+    failed = [page(20 + attempt, 2, 8, None) for attempt in range(1, 5)]
+    lander = add([page(11, 1, 8, [padded]), *failed, page(31, 3, 8, [_rec(3)])])
+    assert {row.market for row in lander.landed().collect()} == {"  M1 ", "M3"}
+    assert (lander.cursor()["last_ingested_date"], lander.cursor()["page_gave_up"]) == ("2025-03-01", True)
+    lander = add([page(41, 2, 1, [_rec(2)])])
+    assert {row.market for row in lander.landed().collect()} == {"  M1 ", "M2", "M3"}
+    assert lander.cursor()["last_ingested_date"] == "2025-03-03"
+    last = lander.cursor()["batch_id"]
+    lander.land_batch(spark.read.parquet(pages).where("page_id = 41"), last)
+    lander.land_batch(spark.read.parquet(pages).limit(0), last + 1)
+    assert lander.landed().count() == 3
+    assert lander.cursor()["batch_id"] == last
+
+
 def test_stream_clean_feed_records_equals_batch(spark, sf_medium):
     streamed = feeds.stream_clean_feed_records(spark, sf_medium)
     batch = quality_streams.clean_feed_records(feed.normalize_feed_records(read_table(spark, sf_medium, "feed_pages")))
