@@ -86,15 +86,6 @@ def commodity_stats(q: DataFrame, by: Sequence[str] = ("commodity",)) -> DataFra
     )
 
 
-def attach_group_stats(q: DataFrame, by: Sequence[str] = ("commodity",)) -> DataFrame:
-    """Add each row's group mean, sample deviation and size.
-
-    The statistics have one row per commodity; commodities come from a fixed
-    allow-list, so the broadcast side is bounded by its length.
-    """
-    return q.join(F.broadcast(commodity_stats(q, by)), list(by), "left")
-
-
 def zscore_column(threshold: float = ANOMALY_Z):
     z = F.try_divide(
         F.col("modal_price") - F.col("commodity_mean"),

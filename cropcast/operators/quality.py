@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -95,6 +96,8 @@ def load_typed_fact(text: DataFrame, schema_of: DataFrame | None = None) -> Data
     return text.select(*cols)
 
 
+#: Rows that one sorted range of record ids holds at most, about.
+ROWS_A_RANGE = 2_000_000
 SORT_KEYS = ("arrival_date", "commodity", "state", "district", "market",
              "variety", "grade", "min_price", "max_price", "modal_price")
 
@@ -110,8 +113,9 @@ def assign_record_id(q: DataFrame, num_partitions: int | None = None) -> DataFra
     The located rows are checkpointed, so this runs a job when called.
     """
     keys = [F.col(c) for c in SORT_KEYS]
-    # A fixed partition count keeps adaptive execution from re-slicing the ranges.
-    n = num_partitions or int(q.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A given partition count keeps adaptive execution from re-slicing the ranges.
+    least = int(q.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(least, math.ceil(q.count() / ROWS_A_RANGE))
     ranged = q.select(*RAW_COLUMNS).repartitionByRange(n, *keys)
     located = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     located = located.withColumns({

@@ -8,11 +8,17 @@ from cropcast.operators import anomalies as A
 from cropcast.operators import dashboards as D
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import fact
+from cropcast.sources import sinks
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes over two sample deviations from their commodity mean, typed and explained (strict)."""
-    return A.anomaly_report(fact(spark, data_dir), strict=True)
+    """Quotes over two sample deviations from their commodity mean, typed and explained (strict).
+
+    The report is also written as CSV.
+    """
+    report = A.anomaly_report(fact(spark, data_dir), strict=True)
+    sinks.write_csv_export(report, f"{sinks.output_folder(spark, 'anomaly-report')}/{sinks.new_run_name()}")
+    return report
 
 
 def anomaly_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from cropcast.operators import quality as Q
 from cropcast.operators.features import enrich_quotes as build_fact
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import checked_lines, fact, read_table
-from cropcast.session import ensure_checkpoint_dir
 from cropcast.sources import landing
 from cropcast.sources import sinks
 
@@ -25,17 +24,23 @@ class NoUsableFileError(ValueError):
     """No landed file has a usable header."""
 
 
-def _staged(spark: SparkSession, data_dir: str, require_usable: bool = True) -> DataFrame:
+def write_landed(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """Write the lines of usable files and the list of unusable files under ``base``; returns the written lines."""
     files = read_table(spark, data_dir, "raw_files")
-    if require_usable and landing.usable_files(files).isEmpty():
+    if landing.usable_files(files).isEmpty():
         raise NoUsableFileError("no landed file has a usable header")
     lines = read_table(spark, data_dir, "price_quotes_raw")
-    return landing.stage_lines(files, lines)
+    sinks.write_table(landing.stage_lines(files, lines), f"{base}/staged_lines")
+    sinks.write_table(landing.unusable_files(files), f"{base}/unusable_files")
+    return spark.read.parquet(f"{base}/staged_lines")
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of landed files with a usable header, with the file's landing time; fails when none is usable."""
-    return _staged(spark, data_dir)
+    """Lines of landed files with a usable header, with the file's landing time; fails when none is usable.
+
+    The lines are written as a table, next to the list of unusable files.
+    """
+    return write_landed(spark, data_dir, f"{sinks.output_folder(spark, 'landing')}/{sinks.new_run_name()}")
 
 
 def unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +59,12 @@ def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job run into the session's checkpoint folder; returns the published fact.
+    """The whole cleaning job run into the output folder; returns the published fact.
 
     The fact is read back from what the job wrote, so this also checks the
     written table.
     """
-    out_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-cleaning"
-    published = run_cleaning(spark, data_dir, out_dir)
+    published = run_cleaning(spark, data_dir, sinks.output_folder(spark, "quote-cleaning"))
     return spark.read.parquet(f"{published}/quote_fact").select(*FACT_COLUMNS)
 
 
@@ -71,8 +75,10 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged line that cleaning rejects, with the first rule it fails."""
-    return C.quarantine_rejected(None, checked=checked_lines(spark, data_dir))
+    """Every staged line that cleaning rejects, with the first rule it fails, written as a table."""
+    path = f"{sinks.output_folder(spark, 'quarantine')}/{sinks.new_run_name()}"
+    sinks.write_table(C.quarantine_rejected(None, checked=checked_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def assign_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +108,11 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     the CSV export sorted by date, commodity, state, district and market, the
     one-row JSON audit with its source-file list, and the quarantine. The run
     is then published atomically; the folder of the published run is returned.
+    A fact that violates a table constraint stops the job before that.
     """
     run = sinks.new_run_name()
     base = f"{out_dir.rstrip('/')}/{run}"
-    files = read_table(spark, data_dir, "raw_files")
-    if landing.usable_files(files).isEmpty():
-        raise NoUsableFileError("no landed file has a usable header")
-    lines = read_table(spark, data_dir, "price_quotes_raw")
-    sinks.write_table(landing.stage_lines(files, lines), f"{base}/staged_lines")
-    sinks.write_table(landing.unusable_files(files), f"{base}/unusable_files")
-
-    staged = spark.read.parquet(f"{base}/staged_lines")
+    staged = write_landed(spark, data_dir, base)
     sinks.write_table(C.apply_row_rules(staged), f"{base}/checked_lines")
     checked = spark.read.parquet(f"{base}/checked_lines")
     sinks.write_table(C.passing_quotes(checked).distinct(), f"{base}/quotes")
@@ -120,11 +120,12 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     sinks.write_table(fact_df, f"{base}/quote_fact", partition_by=["commodity", "year"])
 
     written = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)
+    Q.raise_on_violations(Q.check_constraints(written), "rule")
     sinks.write_csv_export(
         written, f"{base}/quote_fact_csv",
         order_by=["arrival_date", "commodity", "state", "district", "market"],
     )
-    registry = landing.usable_files(files).select("source_file")
+    registry = landing.usable_files(read_table(spark, data_dir, "raw_files")).select("source_file")
     report = C.cleaning_report(None, written, registry_files=registry, checked=checked)
     sinks.write_json_report(report, f"{base}/cleaning_report")
     sinks.write_table(C.quarantine_rejected(None, checked=checked), f"{base}/quarantine")

@@ -3,7 +3,8 @@
 One cleaning run writes the fact once; every report, measure, anomaly,
 insight, dashboard, map and forecast output is then computed from that
 written table (never by re-cleaning), written next to it, and the run is
-published atomically.
+published atomically. Text reports and CSV exports are made from the written
+outputs.
 """
 
 from __future__ import annotations
@@ -23,18 +24,17 @@ from cropcast.operators import reports as R
 from cropcast.operators import timeseries as TS
 from cropcast.plans.cleaning import run_cleaning
 from cropcast.plans.tables import read_table
-from cropcast.session import ensure_checkpoint_dir
 from cropcast.sources import boundaries, feed, sinks
 
 SERIES = ("commodity", "state")
+TEXT_REPORTS = ("anomaly_summary", "insight_digest", "forecast_accuracy")
+CSV_EXPORTS = ("anomaly_report", "forecast_metrics", "forecast_future")
 
 
 def derived_outputs(q: DataFrame, features: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
-    """Every output computed from the written fact ``q``, keyed by output name."""
+    """Every output but the forecasts, computed from the written fact ``q``, keyed by output name."""
     stats = D.state_stats(q)
-    series = TS.daily_median_series(q, SERIES)
-    metrics = FC.backtest(series, SERIES)
-    future = FC.forecast_future(series, SERIES)
+    changes = I.monthly_changes(q)
     return {
         "state_commodity_prices": R.state_commodity_prices(q),
         "top_markets": R.top_markets(q),
@@ -55,8 +55,19 @@ def derived_outputs(q: DataFrame, features: DataFrame, pages: DataFrame) -> dict
         "anomaly_rate_by_commodity": M.anomaly_rate_by(q, "commodity"),
         "date_dimension": M.date_dimension(q),
         "anomaly_report": A.anomaly_report(q, strict=False),
+        "anomaly_concentration": A.anomaly_concentration(q),
+        "anomaly_months": A.anomaly_months(q),
+        "anomaly_totals": A.anomaly_totals(q),
+        "anomaly_extremes": A.anomaly_extremes(q),
         "anomaly_summary": A.anomaly_summary_lines(q),
         "anomaly_kpis": A.anomaly_kpis(q),
+        "monthly_changes": changes,
+        "top_monthly_spike": I.top_monthly_spike(q, changes),
+        "most_volatile_commodity": I.most_volatile_commodity(q),
+        "cheapest_states": I.cheapest_states(q),
+        "unsupported_groups": I.unsupported_groups(q),
+        "priciest_established_market": I.priciest_established_market(q),
+        "seasonal_pattern": I.seasonal_pattern(q),
         "insight_digest": I.insight_digest(q),
         "national_kpis": D.national_kpis(q),
         "monthly_trend": D.monthly_trend(q),
@@ -76,6 +87,8 @@ def derived_outputs(q: DataFrame, features: DataFrame, pages: DataFrame) -> dict
         "market_comparison": D.market_comparison(q),
         "scatter_sample": D.scatter_sample(q),
         "severest_records": D.severest_records(q),
+        "investigation_detail": D.investigation_detail(q),
+        "approx_commodity_quantiles": D.approx_commodity_quantiles(q),
         "market_series_volatility": D.market_series_volatility(q),
         "daily_median_trend": D.daily_median_trend(q),
         "check_constraints": Q.check_constraints(q),
@@ -83,36 +96,54 @@ def derived_outputs(q: DataFrame, features: DataFrame, pages: DataFrame) -> dict
         "state_map_values": boundaries.state_map_values(features, q),
         "boundary_rings": boundaries.boundary_rings(features),
         "feed_fetch_audit": feed.audit_feed_fetches(pages),
-        "forecast_metrics": metrics,
-        "forecast_accuracy": TS.accuracy_report_lines(metrics, SERIES),
-        "forecast_future": future,
-        "history_with_forecast": TS.history_with_forecast(series, future, SERIES),
+    }
+
+
+def series_outputs(series: DataFrame) -> dict[str, DataFrame]:
+    """Prepared series and forecasts, computed from the written daily medians."""
+    return {
+        "fill_calendar_gaps": TS.fill_calendar_gaps(series, SERIES),
+        "forecast_series_status": TS.forecast_series_status(series, SERIES),
+        "holdout_split": TS.holdout_split(series, SERIES),
+        "forecast_metrics": FC.backtest(series, SERIES),
+        "forecast_future": FC.forecast_future(series, SERIES),
     }
 
 
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, parallel_writes: int = 4) -> DataFrame:
-    """Clean once, write every derived output under the run folder, publish; returns (output, rows)."""
+    """Clean once, write every derived output under the run folder, publish; returns (output, rows).
+
+    Nothing is published if the fact violates a table constraint or any output fails.
+    """
     base = run_cleaning(spark, data_dir, out_dir, publish=False)
     q = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)
-    outputs = derived_outputs(
-        q, read_table(spark, data_dir, "boundary_features"), read_table(spark, data_dir, "feed_pages")
-    )
-    def write(item):
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
         name, df = item
         path = f"{base}/outputs/{name}"
         sinks.write_table(df, path)
-        return name, path
+        return name, spark.read.parquet(path)
 
-    # The outputs are independent jobs over the same written fact; submitting
+    _, series = write(("daily_median_series", TS.daily_median_series(q, SERIES)))
+    pages, shapes = read_table(spark, data_dir, "feed_pages"), read_table(spark, data_dir, "boundary_features")
+    outputs = series_outputs(series) | derived_outputs(q, shapes, pages)
+    # The outputs are independent jobs over the same written tables; submitting
     # them from a few threads lets the scheduler overlap their small stages.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        paths = dict(pool.map(write, outputs.items()))
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+        written = {"daily_median_series": series} | dict(pool.map(write, outputs.items()))
+    # These read the written forecasts, so each model is fitted once.
+    accuracy = TS.accuracy_report_lines(written["forecast_metrics"], SERIES)
+    charted = TS.history_with_forecast(series, written["forecast_future"], SERIES)
+    written |= map(write, (("forecast_accuracy", accuracy), ("history_with_forecast", charted)))
+
+    for name in TEXT_REPORTS:
+        sinks.write_text_lines(written[name], f"{base}/reports/{name}")
+    for name in CSV_EXPORTS:
+        sinks.write_csv_export(written[name], f"{base}/exports/{name}")
     sinks.publish_run(spark, out_dir, base.rstrip("/").rsplit("/", 1)[-1])
     return sinks.row_count_manifest(spark, written)
 
 
 def refresh_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily refresh into the session's checkpoint folder; returns the output manifest."""
-    out_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/refresh"
-    return run_refresh(spark, data_dir, out_dir)
+    """The daily refresh into the output folder; returns the output manifest."""
+    return run_refresh(spark, data_dir, sinks.output_folder(spark, "refresh"))

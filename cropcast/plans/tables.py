@@ -16,6 +16,7 @@ from cropcast.config import FACT_COLUMNS
 from cropcast.operators.cleaning import apply_row_rules, passing_quotes, standardize_raw_quotes
 from cropcast.operators.features import enrich_quotes
 from cropcast.sources.landing import stage_lines
+from cropcast.sources.sinks import read_published_fact
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,6 +59,7 @@ def write_fact(spark: SparkSession, quotes: DataFrame, base: str) -> str:
 
 
 MATERIALIZE_CONF = "cropcast.fact.materialize"
+PUBLISHED_CONF = "cropcast.fact.published"
 _PUBLISHED: dict[tuple, str] = {}
 
 
@@ -116,7 +118,14 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     gets column pruning, filter pushdown and partition pruning instead of
     re-running the cleaning. Set ``cropcast.fact.materialize`` to ``false``
     to get the single un-materialised plan instead.
+
+    When ``cropcast.fact.published`` names the output folder of a cleaning job
+    or refresh over the same data, the fact that it published last is read and
+    nothing is built.
     """
+    published = spark.conf.get(PUBLISHED_CONF, None)
+    if published:
+        return read_published_fact(spark, published)
     if spark.conf.get(MATERIALIZE_CONF, "true").lower() != "true":
         return build_fact(spark, data_dir)
     return spark.read.parquet(f"{_materialize(spark, data_dir)}/fact").select(*FACT_COLUMNS)

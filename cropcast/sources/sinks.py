@@ -6,11 +6,27 @@ disks, HDFS and object stores that Spark can write to.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropcast.config import FACT_COLUMNS
+from cropcast.session import ensure_checkpoint_dir
+
+OUTPUT_DIR_CONF = "cropcast.output.dir"
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The folder for the runs of the job ``name``, under the one that ``cropcast.output.dir`` names.
+
+    Without that setting it lies in the session's own checkpoint folder, where
+    later sessions don't find it.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -122,8 +138,6 @@ def current_run(spark: SparkSession, out_dir: str) -> str | None:
 
 def new_run_name() -> str:
     """A run folder name that sorts by start time and is unique."""
-    import datetime as dt
-
     return dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S%fZ-") + uuid.uuid4().hex[:8]
 
 
@@ -135,8 +149,6 @@ def row_count_manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> Da
 
 def read_published_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact of the latest published cleaning run under ``out_dir``; clear error when none exists."""
-    from cropcast.config import FACT_COLUMNS
-
     run = current_run(spark, out_dir)
     if run is None:
         raise FileNotFoundError(f"no published cleaning run under {out_dir}")

@@ -9,9 +9,13 @@ import tempfile
 
 import pytest
 from oracle import assert_frames_close
+from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS
+from cropcast.operators.quality import QualityError
+from cropcast.plans import anomalies, cleaning, dashboards, forecasts, insights, tables
 from cropcast.plans.cleaning import run_cleaning
+from cropcast.plans.refresh import CSV_EXPORTS, TEXT_REPORTS, run_refresh
 from cropcast.plans.tables import build_fact
 from cropcast.sources import feed, landing, sinks
 
@@ -75,6 +79,58 @@ def test_cleaning_job_writes_and_publishes(spark, sf_small):
     assert second != first and sinks.current_run(spark, out) == second
 
 
+def test_faulty_fact_is_not_published(spark, sf_small, monkeypatch):
+    build = cleaning.build_fact
+    monkeypatch.setattr(cleaning, "build_fact", lambda quotes: build(quotes).withColumn("quarter", F.lit("Q5")))
+    out = tempfile.mkdtemp(prefix="run-faulty-", dir="/tmp")
+    with pytest.raises(QualityError, match="quarter_domain"):
+        run_refresh(spark, sf_small, out)
+    assert sinks.current_run(spark, out) is None
+
+
+def test_refresh_writes_what_the_jobs_return(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp")
+    manifest = {row["output"]: row["rows"] for row in run_refresh(spark, sf_small, out).collect()}
+    run = sinks.current_run(spark, out)
+    assert set(os.listdir(f"{run}/outputs")) == set(manifest)
+    jobs = {
+        "monthly_changes": insights.monthly_changes,
+        "seasonal_pattern": insights.seasonal_pattern,
+        "anomaly_totals": anomalies.anomaly_totals,
+        "price_distribution": dashboards.price_distribution,
+        "holdout_split": forecasts.holdout_split,
+        "forecast_metrics": forecasts.backtest_forecasts,
+    }
+    for name, job in jobs.items():
+        assert_frames_close(spark.read.parquet(f"{run}/outputs/{name}"), job(spark, sf_small))
+    for name in TEXT_REPORTS:
+        lines = spark.read.parquet(f"{run}/outputs/{name}").orderBy("line_no")
+        assert [r["value"] for r in spark.read.text(f"{run}/reports/{name}").collect()] == [r["text"] for r in lines.collect()]
+    for name in CSV_EXPORTS:
+        assert spark.read.option("header", True).csv(f"{run}/exports/{name}").count() == manifest[name]
+
+    # Another session reads the published fact, and after a rerun only the new one.
+    reader = spark.newSession()
+    reader.conf.set("cropcast.fact.published", out)
+    assert all(path.startswith(f"file://{run}/") for path in tables.fact(reader, sf_small).inputFiles())
+    rerun = run_cleaning(spark, sf_small, out)
+    assert all(path.startswith(f"file://{rerun}/") for path in tables.fact(reader, sf_small).inputFiles())
+
+
+def test_jobs_leave_their_tables_in_the_output_folder(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="run-outputs-", dir="/tmp")
+    session = spark.newSession()
+    session.conf.set("cropcast.output.dir", out)
+    landed = cleaning.land_raw_files(session, sf_small)
+    rejected = cleaning.quarantine_rejected_quotes(session, sf_small)
+    report = anomalies.anomaly_report(session, sf_small)
+    assert session.read.parquet(f"{out}/landing/*/staged_lines").count() == landed.count()
+    bad = cleaning.unusable_files(session, sf_small)
+    assert session.read.parquet(f"{out}/landing/*/unusable_files").count() == bad.count()
+    assert session.read.parquet(f"{out}/quarantine/*").count() == rejected.count()
+    assert session.read.option("header", True).csv(f"{out}/anomaly-report/*").count() == report.count()
+
+
 def test_no_usable_file_fails(spark):
     from cropcast.plans.cleaning import NoUsableFileError, land_raw_files
 
