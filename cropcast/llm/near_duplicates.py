@@ -16,7 +16,7 @@ similarity of 0.8 or more; a class is whatever such links connect.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,10 @@ LEAST_EQUAL = 189
 FIELD_LOWS = 0x1111111111111111
 #: Bits of the filter that keeps texts which no pair needs out of the shuffle.
 FILTER_BITS = 1 << 24
-CHARACTERS_A_BATCH = 1 << 22
+CHARACTERS_A_BATCH = 1 << 19
+PAIRS_A_BATCH = 256
+#: Word hashes that a worker remembers; they are cheap to work out again.
+REMEMBERED_WORDS = 200_000
 KEY_BITS = np.uint64(44)
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -123,10 +126,10 @@ LONGS = pa.list_(pa.int64())
 )
 def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Bands and sketch of each text; both are null for texts without words."""
-    hashes = Memo(xxhash.xxh64_intdigest)
+    hashes = Memo(xxhash.xxh64_intdigest, REMEMBERED_WORDS)
     for texts in batches:
         rows: list[dict] = []
-        for part in in_batches([text.as_py() or "" for text in texts]):
+        for part in in_batches(text.as_py() or "" for text in texts):
             text, shingle, count = shingles(part, hashes)
             signature = signatures(len(part), text, shingle, count)
             some = np.bincount(text, minlength=len(part)) > 0
@@ -135,8 +138,8 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.struct([("bands", LONGS), ("sketch", LONGS)]))
 
 
-def in_batches(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in lists of bounded size."""
+def in_batches(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about ``CHARACTERS_A_BATCH`` characters, which bounds a worker's memory."""
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -151,19 +154,21 @@ def in_batches(texts: list[str]) -> Iterator[list[str]]:
 @F.arrow_udf(T.DoubleType())
 def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Jaccard similarity of the shingle sets of two texts."""
-    hashes = Memo(xxhash.xxh64_intdigest)
+    hashes = Memo(xxhash.xxh64_intdigest, REMEMBERED_WORDS)
     for left, right in batches:
-        pairs = list(zip(left.to_pylist(), right.to_pylist(), strict=True))
-        numbers = {text: number for number, text in enumerate({text: None for pair in pairs for text in pair})}
-        sets: list[np.ndarray] = []
-        for part in in_batches(list(numbers)):
-            text, shingle, _ = shingles(part, hashes)
-            sets += np.split(shingle, np.searchsorted(text, np.arange(1, len(part))))
         found = []
-        for one, other in pairs:
-            a, b = sets[numbers[one]], sets[numbers[other]]
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(common / max(1, len(a) + len(b) - common))
+        for start in range(0, len(left), PAIRS_A_BATCH):
+            some = (side.slice(start, PAIRS_A_BATCH).to_pylist() for side in (left, right))
+            pairs = list(zip(*some, strict=True))
+            numbers = {text: number for number, text in enumerate({text: None for pair in pairs for text in pair})}
+            sets: list[np.ndarray] = []
+            for part in in_batches(numbers):
+                text, shingle, _ = shingles(part, hashes)
+                sets += np.split(shingle, np.searchsorted(text, np.arange(1, len(part))))
+            for one, other in pairs:
+                a, b = sets[numbers[one]], sets[numbers[other]]
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                found.append(common / max(1, len(a) + len(b) - common))
         yield pa.array(found, pa.float64())
 
 
