@@ -68,6 +68,14 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{published}/quote_fact").select(*FACT_COLUMNS)
 
 
+def load_typed_fact_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact loaded from the CSV files that the cleaning job exports; fails if a table constraint is violated."""
+    published = run_cleaning(spark, data_dir, sinks.output_folder(spark, "quote-cleaning"))
+    loaded = Q.load_typed_fact(sinks.read_csv_export(spark, f"{published}/quote_fact_csv", FACT_COLUMNS))
+    Q.raise_on_violations(Q.check_constraints(loaded), "rule")
+    return loaded
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row audit of the cleaning run."""
     registry = landing.usable_files(read_table(spark, data_dir, "raw_files")).select("source_file")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,17 +54,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_csv_export(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """CSV with a header, ISO dates and empty text for NULL, in ``order_by`` order across files."""
+    """CSV with a header, ISO dates and empty text for NULL, in ``order_by`` order across files.
+
+    Quotation marks are doubled and backslashes are plain text, as ``read_csv_export`` expects.
+    """
     out = df.orderBy(*order_by) if order_by else df
     (
         out.write.mode(mode)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """All-text rows of a ``write_csv_export`` folder; values may hold commas, quotation marks and line breaks."""
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    return spark.read.schema(schema).options(header=True, multiLine=True, escape='"').csv(path)
+
+
 def write_json_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """A small report (e.g. the one-row cleaning audit) as JSON lines in one file."""
     df.coalesce(1).write.mode(mode).json(path)
