@@ -3,9 +3,11 @@
 Two texts are near copies if their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more; a class is whatever such links connect.
 
-1. Each text gets a ProbMinHash signature: every shingle sends exponential
-   arrivals to random components, at a rate given by its weight, and stops when
-   it can no longer be first anywhere. Exact copies collapse into one text.
+1. Each text gets a ProbMinHash signature: every distinct shingle sends
+   exponential arrivals to random components, and stops when it can no longer
+   be first anywhere. All arrive at the same rate, however often a text repeats
+   them, so signatures agree as far as the sets do. Exact copies collapse into
+   one text.
 2. Texts with an equal band of the signature share a bucket. In each bucket
    only the most central text is compared with the others, so a bucket of n
    near copies costs n comparisons.
@@ -32,9 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 #: Signature components; each has four bits in the sketch.
-COMPONENTS = 256
-#: Equal four-bit fields asked of a sketch. Texts of similarity 0.8 have 208 on average, with a deviation of 6.2.
-LEAST_EQUAL = 189
+COMPONENTS = 512
+#: Equal four-bit fields asked of a sketch. Texts of similarity 0.8 have 416 on average, with a deviation of 8.8.
+LEAST_EQUAL = 376
 FIELD_LOWS = 0x1111111111111111
 #: Bits of the filter that keeps texts which no pair needs out of the shuffle.
 FILTER_BITS = 1 << 24
@@ -53,8 +55,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of some texts: position of the text, 44-bit hash, and count, in that order.
+def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of some texts: position of the text and 44-bit hash, in that order.
 
     Words are lower-cased and separated by white space. A text of fewer than
     five words is one shingle; a text without words has none.
@@ -73,26 +75,26 @@ def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np
     for k in range(SHINGLE_WORDS):
         value = (value ^ words[first + k]) * MULTIPLIERS[0]
         value ^= value >> np.uint64(32)
-    keys, count = np.unique(text << KEY_BITS | mixed(value) >> (np.uint64(64) - KEY_BITS), return_counts=True)
-    return (keys >> KEY_BITS).astype(np.int64), keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1)), count
+    keys = np.unique(text << KEY_BITS | mixed(value) >> (np.uint64(64) - KEY_BITS))
+    return (keys >> KEY_BITS).astype(np.int64), keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1))
 
 
-def signatures(size: int, text: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
+def signatures(size: int, text: np.ndarray, shingle: np.ndarray) -> np.ndarray:
     """ProbMinHash signatures, one row for each of ``size`` texts.
 
-    A shingle weighs 1 + log(count). Its arrivals form a Poisson process of
-    that rate, and each falls on a random component; a component keeps the
-    shingle that arrived first. A shingle retires once its next arrival is
-    later than the latest component of its text.
+    A shingle's arrivals form a Poisson process of rate 1, and each falls on a
+    random component; a component keeps the shingle that arrived first. A
+    shingle retires once its next arrival is later than the latest component of
+    its text.
     """
     first = np.full(size * COMPONENTS, np.inf)
     chosen = np.zeros(size * COMPONENTS, np.uint64)
-    rate, arrival, latest = 1 + np.log(count), np.zeros(len(text)), np.full(size, np.inf)
+    arrival, latest = np.zeros(len(text)), np.full(size, np.inf)
     turn = 0
     while len(text):
         turn += 1
         random = mixed(shingle + np.uint64(turn << 44))
-        arrival = arrival - np.log((np.float64(1) + (random >> np.uint64(12))) / 2.0**52) / rate
+        arrival = arrival - np.log((np.float64(1) + (random >> np.uint64(12))) / 2.0**52)
         component = text * COMPONENTS + (random & np.uint64(COMPONENTS - 1)).astype(np.int64)
         np.minimum.at(first, component, arrival)
         won = first[component] == arrival
@@ -100,7 +102,7 @@ def signatures(size: int, text: np.ndarray, shingle: np.ndarray, count: np.ndarr
         if turn < 8 or turn % 8 == 0:
             latest = first.reshape(size, COMPONENTS).max(axis=1, initial=0)
         active = arrival < latest[text]
-        text, shingle, rate, arrival = text[active], shingle[active], rate[active], arrival[active]
+        text, shingle, arrival = text[active], shingle[active], arrival[active]
     return mixed(chosen).reshape(size, COMPONENTS)
 
 
@@ -130,8 +132,8 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         rows: list[dict] = []
         for part in in_batches(text.as_py() or "" for text in texts):
-            text, shingle, count = shingles(part, hashes)
-            signature = signatures(len(part), text, shingle, count)
+            text, shingle = shingles(part, hashes)
+            signature = signatures(len(part), text, shingle)
             some = np.bincount(text, minlength=len(part)) > 0
             for worded, band, sketch in zip(some, bands(signature), sketches(signature), strict=True):
                 rows.append({"bands": band, "sketch": sketch} if worded else {})
@@ -163,7 +165,7 @@ def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
             numbers = {text: number for number, text in enumerate({text: None for pair in pairs for text in pair})}
             sets: list[np.ndarray] = []
             for part in in_batches(numbers):
-                text, shingle, _ = shingles(part, hashes)
+                text, shingle = shingles(part, hashes)
                 sets += np.split(shingle, np.searchsorted(text, np.arange(1, len(part))))
             for one, other in pairs:
                 a, b = sets[numbers[one]], sets[numbers[other]]

@@ -202,3 +202,16 @@ def test_near_duplicates_equal_brute_force(spark):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
     assert dict(found.collect()) == dict(enumerate(label))
+
+
+def test_near_duplicates_that_repeat_a_passage(spark):
+    """Pairs of a text and its copy with one word changed, which also repeats a passage 20 times."""
+    rng = random.Random(7)
+    rows = []
+    for pair in range(60):
+        base = [f"p{pair}w{n}" for n in range(200)]
+        copy = list(base)
+        copy[rng.randrange(5, 130)] = "changed"
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(copy + copy[140:] * 19))]
+    found = queries.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(found.collect()) == {doc: doc - doc % 2 for doc, _ in rows}
