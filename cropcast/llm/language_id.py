@@ -10,7 +10,7 @@ estimates how many bits it takes, given that language.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from cropcast.llm.sampling import sample_labelled
 
-#: Labelled documents per language that are learned from, and the characters taken of each and in all.
+#: Labelled documents per language that are learned from, and the most characters of each and symbols of all together.
 SAMPLE_DOCUMENTS = 200
 EXCERPT = 400
 TRAINING_SYMBOLS = 16_000
+#: Steps in which a place in a document is told.
+PLACES = 1 << 20
 #: Documents are parsed in rows of this many symbols, side by side; each row begins a phrase.
 ROW = 256
 SYMBOLS_A_BATCH = 1 << 21
 UNDETERMINED = "und"
-#: Symbol numbers: the end of a row, any run of other characters, and letters that no language has.
+#: Symbol numbers: the end of a row or excerpt, any run of other characters, and letters that no language has.
 PAD, SPACE, UNKNOWN = 0, 1, 2
 #: Set in a transition that begins a new phrase.
 NEW_PHRASE = 1 << 30
@@ -50,6 +52,23 @@ def symbols(text: str, numbers: np.ndarray) -> np.ndarray:
     return found[~space]
 
 
+def spread(sequences: list[np.ndarray], places: Sequence[float], total: int) -> np.ndarray:
+    """Equal pieces of all sequences, ``total`` symbols together, each followed by ``PAD``.
+
+    A piece lies at its sequence's place, from 0 (start) to 1 (end). What a
+    short sequence leaves of its share goes to the longer ones.
+    """
+    sizes = [0] * len(sequences)
+    for done, at in enumerate(sorted(range(len(sequences)), key=lambda at: len(sequences[at]))):
+        sizes[at] = min(len(sequences[at]), total // (len(sequences) - done))
+        total -= sizes[at]
+    pieces = []
+    for sequence, place, size in zip(sequences, places, sizes, strict=True):
+        start = int(place * (len(sequence) - size + 1))
+        pieces += [sequence[start : start + size], [PAD]]
+    return np.concatenate(pieces).astype(np.int64)
+
+
 def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts every substring; state 0 is the start."""
     transitions, links, longest, last = [{}], [-1], [0], 0
@@ -80,17 +99,22 @@ def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """One suffix automaton per language, as a shared table of transitions."""
+    """One suffix automaton per language, as a shared table of transitions.
+
+    Each language has some excerpts, with the place from 0 to 1 to learn from in each.
+    """
 
-    def __init__(self, texts: dict[str, str]) -> None:
-        self.languages = sorted(texts)
-        letters = sorted({letter for text in texts.values() for letter in text.lower() if letter.isalpha()})
+    def __init__(self, excerpts: dict[str, list[tuple[str, float]]]) -> None:
+        self.languages = sorted(excerpts)
+        texts = (text for parts in excerpts.values() for text, _ in parts)
+        letters = sorted({letter for text in texts for letter in text.lower() if letter.isalpha()})
         self.letters = np.array([ord(letter) for letter in letters], np.int64)
         self.width = len(letters) + 3
         numbers, tables, self.starts, states = self.numbers(), [], [], 0
         self.phrase_bits = []
         for language in self.languages:
-            sequence = symbols(texts[language], numbers)[:TRAINING_SYMBOLS]
+            parts, places = zip(*excerpts[language], strict=True)
+            sequence = spread([symbols(text, numbers) for text in parts], places, TRAINING_SYMBOLS)
             automaton = suffix_automaton(sequence.tolist())
             first = np.full(self.width, states, np.int64)
             for symbol, target in automaton[0].items():
@@ -144,8 +168,8 @@ GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 class LanguageModel:
     """Predicts the language of a text column; made by ``learn_languages``."""
 
-    def __init__(self, documents: DataFrame, texts: dict[str, str]) -> None:
-        shared = documents.sparkSession.sparkContext.broadcast(CrossParser(texts))
+    def __init__(self, documents: DataFrame, excerpts: dict[str, list[tuple[str, float]]]) -> None:
+        shared = documents.sparkSession.sparkContext.broadcast(CrossParser(excerpts))
 
         @F.arrow_udf("struct<lang_pred:string,score:double>")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -188,14 +212,19 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model on excerpts of about ``SAMPLE_DOCUMENTS`` documents per language.
 
+    All of them together give at most ``TRAINING_SYMBOLS`` symbols, which is 80
+    of each of 200 documents, and no document gives more than ``EXCERPT``
+    characters. A hash of the id decides where in its document an excerpt lies.
     Rows with a null id, text or language teach nothing. With no labelled row
     at all, every prediction is ``und``.
     """
     rows = labelled.select(id_column, text_column, language_column).dropna()
     sample = F.broadcast(sample_labelled(rows, id_column, language_column, SAMPLE_DOCUMENTS))
-    excerpt = F.min(F.substring(text_column, 1, EXCERPT)).alias("excerpt")
-    excerpts = rows.join(sample, [id_column, language_column]).groupBy(id_column, language_column).agg(excerpt)
-    texts: dict[str, list[str]] = {}
-    for _, language, text in sorted(excerpts.collect()):
-        texts.setdefault(language, []).append(text)
-    return LanguageModel(labelled, {language: " ".join(parts) for language, parts in texts.items()})
+    place = F.pmod(F.xxhash64(id_column, F.lit("place")), F.lit(PLACES)) / PLACES
+    start = F.floor(place * F.greatest(F.length(text_column) - EXCERPT + 1, F.lit(1))).cast("int") + 1
+    excerpt = F.min(F.substring(text_column, start, F.lit(EXCERPT))).alias("excerpt")
+    found = rows.join(sample, [id_column, language_column]).groupBy(id_column, language_column).agg(excerpt)
+    excerpts: dict[str, list[tuple[str, float]]] = {}
+    for _, language, text, at in sorted(found.withColumn("place", place).collect()):
+        excerpts.setdefault(language, []).append((text, at))
+    return LanguageModel(labelled, excerpts)

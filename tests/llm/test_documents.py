@@ -166,6 +166,21 @@ def test_language_is_right_on_held_out_documents(spark, sf_medium, odd):
     assert odd.select(nothing.predict(F.col("text"))["lang_pred"]).distinct().collect() == [("und",)]
 
 
+def test_languages_are_learned_beyond_shared_beginnings_and_small_ids(spark):
+    """Every text begins alike, and those with small ids end there; the two languages are made up."""
+    rng = random.Random(3)
+
+    def prose(letters):
+        return " ".join("".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(100))
+
+    beginning = prose("abcdefgh")
+    own = {"aa": "ijklmnop", "bb": "ijklqrst"}
+    rows = [(n, f"{beginning} {prose(own[lang])}" if n >= 100 else beginning, lang) for n in range(200) for lang in own]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unseen = spark.createDataFrame([(lang, prose(own[lang])) for lang in own for _ in range(10)], "lang string, text string")
+    assert unseen.where(model.predict(F.col("text"))["lang_pred"] != F.col("lang")).count() == 0
+
+
 def test_quality_score_is_right_on_held_out_documents(spark, sf_medium, odd):
     scored = queries.document_quality(spark, sf_medium).where("held_out")
     labels = read_table(spark, sf_medium, "labels")
