@@ -7,6 +7,14 @@ undone; e-mail addresses get a keyed digest instead, which can't.
 
 A value counts only if it is valid: card numbers pass the Luhn check, dates
 exist, and address parts are at most 255. Anything else stays as it is.
+
+Supported forms:
+
+* cards of 13 to 19 digits in one piece, or grouped 4-4-4-4 or 4-6-5;
+* phone numbers with a plus sign and country code in any grouping, and without
+  one grouped 3-3-4 (437 555 0689) or in pairs after a zero (06 12 34 56 78);
+* dates from 1900 to 2099 as 1999-12-31, 31/12/1999, 31.12.1999 or 12/31/1999.
+  With slashes the day comes first wherever that gives a date.
 """
 
 from __future__ import annotations
@@ -23,15 +31,20 @@ WORD = r"[\p{L}\p{N}._%+-]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 FORMATS = {
     "email": rf"(?<!{WORD}){WORD}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\d/-])",
+    "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?:/[0-3]\d/|\.[01]\d\.)(?:19|20)\d\d)(?![\d/-])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
-    "phone": r"(?<![\d.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<![\p{L}\d])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?![\p{L}\d])",
+    "phone": r"(?<![\d.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    r"|(?<!\d)\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)|(?<![\d.+-])0\d(?:[ .-]\d\d){4}(?!\d)",
+    "card": r"(?<![\p{L}\d])(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})|\d{13,19})(?![\p{L}\d])",
 }
 ANY = "|".join(FORMATS[kind] for kind in ("email", "date", "ip", "card", "phone"))
 #: Dates are permuted within these 73,049 days, which are 17 times 4,297.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
-ISO, DAY_FIRST = "yyyy-MM-dd", "dd/MM/yyyy"
+ISO, DAY_FIRST, DOTTED, MONTH_FIRST = "yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "MM/dd/yyyy"
+#: Permutations tried for a date with the month first; four in ten give a day that could be a month.
+MOST_WALKS = 60
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column) -> Column:
@@ -98,8 +111,11 @@ def _card(value: Column, key: Column) -> Column:
 
 def _phone(value: Column, key: Column) -> Column:
     def other(digits: Column) -> Column:
-        country = digits.substr(F.lit(1), F.length(digits) - 10)
-        return in_form(value, F.concat(country, permuted_digits(F.right(digits, F.lit(10)), key)))
+        kept = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0))
+        kept = kept.when(value.rlike(r"^0\d\D"), "0").otherwise("")
+        return let(kept, lambda kept: in_form(
+            value, F.concat(kept, permuted_digits(F.right(digits, F.length(digits) - F.length(kept)), key))
+        ))
 
     return let(F.regexp_replace(value, r"\D", ""), other)
 
@@ -116,19 +132,27 @@ def _ip(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    def in_pattern(pattern: str) -> Column:
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def other(at: Column) -> Column:
         sizes = tuple(F.lit(size) for size in DAY_PARTS)
-        day = F.date_diff(F.try_to_date(value, pattern), F.lit(FIRST_DAY).cast("date"))
+        pair = permuted(F.floor(at / DAY_PARTS[1]), at % DAY_PARTS[1], sizes, key)
+        return let(pair, lambda p: p["left"] * DAY_PARTS[1] + p["right"]).cast("int")
 
-        def other(at: Column) -> Column:
-            pair = permuted(F.floor(at / DAY_PARTS[1]), at % DAY_PARTS[1], sizes, key)
-            return let(pair, lambda p: p["left"] * DAY_PARTS[1] + p["right"]).cast("int")
+    def walked(at: Column) -> Column:
+        """The next day in the permutation's cycle that only reads as a date with the month first."""
 
-        return let(day, lambda at: F.when(
-            at.isNotNull(), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), other(at)), pattern)
-        ))
+        def step(day: Column, turn: Column) -> Column:
+            return F.when((turn > 0) & (F.dayofmonth(F.date_add(first, day)) > 12), day).otherwise(other(day))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(MOST_WALKS)), at, step)
+
+    def in_pattern(pattern: str, permute: Callable[[Column], Column] = other) -> Column:
+        day = F.date_diff(F.try_to_date(value, pattern), first)
+        return let(day, lambda at: F.when(at.isNotNull(), F.date_format(F.date_add(first, permute(at)), pattern)))
 
-    return F.when(value.contains("/"), in_pattern(DAY_FIRST)).otherwise(in_pattern(ISO))
+    slashed = F.coalesce(in_pattern(DAY_FIRST), in_pattern(MONTH_FIRST, walked))
+    return F.when(value.contains("/"), slashed).when(value.contains("."), in_pattern(DOTTED)).otherwise(in_pattern(ISO))
 
 
 def _email(value: Column, key: Column) -> Column:

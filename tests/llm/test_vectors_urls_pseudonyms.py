@@ -101,6 +101,29 @@ def test_pseudonyms_leave_other_text_alone(replaced):
     assert [row.kinds for row in rows[2:]] == [[]] * 4
 
 
+def test_pseudonyms_of_other_countries_forms(spark):
+    """Each value, made up for this test, changes within its form."""
+    values = {
+        "+49 30 12345678": r"\+49 \d\d \d{8}", "+49 (30) 1234567": r"\+49 \(\d\d\) \d{7}", "+14375550689": r"\+1\d{10}",
+        "06 12 34 56 78": r"0\d( \d\d){4}", "31.12.1999": r"[0-3]\d\.[01]\d\.\d{4}",
+        "12/31/1999": r"[01]\d/(1[3-9]|2\d|3[01])/\d{4}", "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+        "+1 (437) 555-0689": r"\+1 \(\d{3}\) \d{3}-\d{4}",
+    }
+    rows = spark.createDataFrame([(value, f"a {value}, b") for value in values], "value string, text string")
+    found = dict(rows.select("value", pseudonymized(F.col("text"), "key")["text"]).collect())
+    for value, form in values.items():
+        assert re.fullmatch(f"a {form}, b", found[value]), (value, found[value])
+        assert value not in found[value]
+    assert luhn(found["3782 822463 10005"])
+    assert re.sub(r"\D", "", found["+14375550689"]) == re.sub(r"\D", "", found["+1 (437) 555-0689"])
+
+
+def test_dates_with_the_month_first_are_a_permutation(spark):
+    days = spark.sql("select explode(sequence(date'1990-01-01', date'1999-12-31')) as day").where("day(day) > 12")
+    new = days.select(pseudonymized(F.date_format("day", "MM/dd/yyyy"), "key")["text"].alias("text"))
+    assert new.where("int(substr(text, 4, 2)) > 12").distinct().count() == days.count()
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.sql("select explode(sequence(date'1990-01-01', date'1999-12-31')) as day")
     new = days.select(pseudonymized(F.date_format("day", "yyyy-MM-dd"), "key")["text"].alias("text"))
