@@ -16,6 +16,7 @@ from cropcast.llm.pseudonyms import pseudonymized
 from cropcast.llm.quality_classifier import QualityModel, learn_quality
 from cropcast.llm.quality_rules import quality_ledger, rejects
 from cropcast.llm.secret_scan import BASE_KINDS, find_secrets, spans_text
+from cropcast.llm.source_mixing import mix_sources
 from cropcast.llm.url_filter import UrlRule, judge_urls
 from cropcast.plans.tables import read_table
 
@@ -129,3 +130,8 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         rejects(F.col("failures"), "base").alias("base_failed"),
         (~rejects(F.col("failures"), "v1")).alias("kept"),
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document gives to a mix of all sources by weight, and the first slot that holds a part of it."""
+    return mix_sources(read_table(spark, data_dir, "documents")).documents
