@@ -3,12 +3,14 @@
 Two texts are near copies if their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more; a class is whatever such links connect.
 
-1. Each text gets a ProbMinHash signature: every distinct shingle sends
+1. Each text gets two ProbMinHash signatures: every distinct shingle sends
    exponential arrivals to random components, and stops when it can no longer
-   be first anywhere. All arrive at the same rate, however often a text repeats
-   them, so signatures agree as far as the sets do. Exact copies collapse into
-   one text.
-2. Texts with an equal band of the signature share a bucket. In each bucket
+   be first anywhere. In one signature shingles arrive at a rate that is their
+   number in the text, so it estimates the probability Jaccard similarity of
+   the weighted shingles. In the other all rates are equal, so it agrees as far
+   as the sets do, even where a copy repeats a passage. Exact copies collapse
+   into one text.
+2. Texts with an equal band of either signature share a bucket. In each bucket
    only the most central text is compared with the others, so a bucket of n
    near copies costs n comparisons.
 3. Where that leaves texts of a bucket in different classes, these are compared
@@ -32,9 +34,10 @@ from cropcast.session import write_interim
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 25, 5
-#: Signature components; each has four bits in the sketch.
-COMPONENTS = 512
+#: Bands of the signature of sets and of the weighted one, and components in each.
+SET_BANDS, WEIGHTED_BANDS, BAND_ROWS = 20, 6, 5
+#: Components of either signature; those of sets have four bits each in the sketch.
+COMPONENTS, WEIGHTED_COMPONENTS = 512, 32
 #: Equal four-bit fields asked of a sketch. Texts of similarity 0.8 have 416 on average, with a deviation of 8.8.
 LEAST_EQUAL = 376
 FIELD_LOWS = 0x1111111111111111
@@ -55,8 +58,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of some texts: position of the text and 44-bit hash, in that order.
+def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of some texts: position of the text, 44-bit hash, and number of occurrences.
 
     Words are lower-cased and separated by white space. A text of fewer than
     five words is one shingle; a text without words has none.
@@ -75,42 +78,46 @@ def shingles(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
     for k in range(SHINGLE_WORDS):
         value = (value ^ words[first + k]) * MULTIPLIERS[0]
         value ^= value >> np.uint64(32)
-    keys = np.unique(text << KEY_BITS | mixed(value) >> (np.uint64(64) - KEY_BITS))
-    return (keys >> KEY_BITS).astype(np.int64), keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1))
+    keys, times = np.unique(text << KEY_BITS | mixed(value) >> (np.uint64(64) - KEY_BITS), return_counts=True)
+    return (keys >> KEY_BITS).astype(np.int64), keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1)), times
 
 
-def signatures(size: int, text: np.ndarray, shingle: np.ndarray) -> np.ndarray:
+def signatures(
+    size: int, text: np.ndarray, shingle: np.ndarray, rate: np.ndarray | None = None, components: int = COMPONENTS
+) -> np.ndarray:
     """ProbMinHash signatures, one row for each of ``size`` texts.
 
-    A shingle's arrivals form a Poisson process of rate 1, and each falls on a
-    random component; a component keeps the shingle that arrived first. A
-    shingle retires once its next arrival is later than the latest component of
-    its text.
+    A shingle's arrivals form a Poisson process of its ``rate`` (1 if not
+    given), and each falls on a random component; a component keeps the shingle
+    that arrived first. A shingle retires once its next arrival is later than
+    the latest component of its text. Signatures with and without rates use
+    different random numbers.
     """
-    first = np.full(size * COMPONENTS, np.inf)
-    chosen = np.zeros(size * COMPONENTS, np.uint64)
+    first = np.full(size * components, np.inf)
+    chosen = np.zeros(size * components, np.uint64)
     arrival, latest = np.zeros(len(text)), np.full(size, np.inf)
-    turn = 0
+    turn, seed = 0, 0 if rate is None else 1 << 16
+    rate = np.ones(len(text)) if rate is None else rate
     while len(text):
         turn += 1
-        random = mixed(shingle + np.uint64(turn << 44))
-        arrival = arrival - np.log((np.float64(1) + (random >> np.uint64(12))) / 2.0**52)
-        component = text * COMPONENTS + (random & np.uint64(COMPONENTS - 1)).astype(np.int64)
+        random = mixed(shingle + np.uint64(seed + turn << 44))
+        arrival = arrival - np.log((np.float64(1) + (random >> np.uint64(12))) / 2.0**52) / rate
+        component = text * components + (random & np.uint64(components - 1)).astype(np.int64)
         np.minimum.at(first, component, arrival)
         won = first[component] == arrival
         chosen[component[won]] = shingle[won]
         if turn < 8 or turn % 8 == 0:
-            latest = first.reshape(size, COMPONENTS).max(axis=1, initial=0)
+            latest = first.reshape(size, components).max(axis=1, initial=0)
         active = arrival < latest[text]
-        text, shingle, arrival = text[active], shingle[active], arrival[active]
-    return mixed(chosen).reshape(size, COMPONENTS)
+        text, shingle, arrival, rate = text[active], shingle[active], arrival[active], rate[active]
+    return mixed(chosen).reshape(size, components)
 
 
-def bands(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket number for each band of each signature."""
-    value = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signature), 1))
+def bands(signature: np.ndarray, first: int, count: int) -> np.ndarray:
+    """One 64-bit bucket number for each of ``count`` bands of each signature; bands are numbered from ``first``."""
+    value = np.tile(np.arange(first, first + count, dtype=np.uint64), (len(signature), 1))
     for k in range(BAND_ROWS):
-        value = mixed((value ^ signature[:, k : BANDS * BAND_ROWS : BAND_ROWS]) * MULTIPLIERS[0])
+        value = mixed((value ^ signature[:, k : count * BAND_ROWS : BAND_ROWS]) * MULTIPLIERS[0])
     return value.view(np.int64)
 
 
@@ -132,10 +139,12 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         rows: list[dict] = []
         for part in in_batches(text.as_py() or "" for text in texts):
-            text, shingle = shingles(part, hashes)
+            text, shingle, times = shingles(part, hashes)
             signature = signatures(len(part), text, shingle)
+            weighted = signatures(len(part), text, shingle, times, WEIGHTED_COMPONENTS)
+            both = bands(signature, 1, SET_BANDS), bands(weighted, 1 + SET_BANDS, WEIGHTED_BANDS)
             some = np.bincount(text, minlength=len(part)) > 0
-            for worded, band, sketch in zip(some, bands(signature), sketches(signature), strict=True):
+            for worded, band, sketch in zip(some, np.hstack(both), sketches(signature), strict=True):
                 rows.append({"bands": band, "sketch": sketch} if worded else {})
         yield pa.array(rows, pa.struct([("bands", LONGS), ("sketch", LONGS)]))
 
@@ -165,7 +174,7 @@ def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
             numbers = {text: number for number, text in enumerate({text: None for pair in pairs for text in pair})}
             sets: list[np.ndarray] = []
             for part in in_batches(numbers):
-                text, shingle = shingles(part, hashes)
+                text, shingle, _ = shingles(part, hashes)
                 sets += np.split(shingle, np.searchsorted(text, np.arange(1, len(part))))
             for one, other in pairs:
                 a, b = sets[numbers[one]], sets[numbers[other]]
@@ -234,14 +243,15 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, class_id) for every row: the smallest id among the documents that near copies connect it with.
+def text_key(id_column: str, text_column: str) -> Column:
+    """What names a text here: its id and a hash of the text, as ids may repeat. Keys without an id come last."""
+    row_id = F.col(id_column)
+    return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(text_column).alias("hash"))
 
-    A text that is null or has no words is a class of its own. Rows that
-    repeat an id are classed each by its text. Ids must have an order; a null
-    id joins the class of its text but never names one.
-    """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+def classed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, class_id) for every row, both as ``text_key``: the first text that near copies connect it with."""
+    texts = documents.select(text_key(id_column, text_column).alias("id"), F.col(text_column).alias("text"))
     signed = texts.select("id", F.unhex(F.md5("text")).alias("digest"), _signed("text").alias("signed"))
     every = write_interim(signed.select("id", "digest", "signed.*"), "signatures")
     signed, wordless = every.where("bands is not null"), every.where("bands is null")
@@ -283,15 +293,29 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
 
     classes = labelled(groups, "node", "label").select("digest", F.col("label").alias("class_id"))
     known = signed.select("id", "digest").join(write_interim(classes, "classes"), "digest").select("id", "class_id")
-    return known.union(wordless.select("id", "id")).withColumnRenamed("id", id_column)
+    return known.union(wordless.select("id", F.col("id").alias("class_id")))
+
+
+def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, class_id) for every row: the smallest id among the documents that near copies connect it with.
+
+    A text that is null or has no words is a class of its own. Rows that
+    repeat an id are classed each by its text; if the smallest id of two
+    classes is the same, so is their class_id. Ids must have an order; a null
+    id joins the class of its text but names one only if all its ids are null.
+    """
+    classes = classed_texts(documents, id_column, text_column)
+    return classes.select(F.col("id.id").alias(id_column), F.col("class_id.id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of every class, the one with the smallest id, with all its columns.
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Texts that share an id are told apart. Of rows that repeat id and text one
+    stays. Rows without an id all stay.
     """
-    classes = near_duplicate_classes(documents, id_column, text_column)
-    heads = write_interim(classes.where(F.col(id_column) == F.col("class_id")).select(id_column).distinct(), "kept")
-    kept = documents.join(heads, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.union(documents.where(F.col(id_column).isNull()))
+    classes = classed_texts(documents, id_column, text_column)
+    heads = write_interim(classes.where("id = class_id").select(F.col("id").alias("text_key")).distinct(), "kept")
+    keyed = documents.withColumn("text_key", text_key(id_column, text_column))
+    kept = keyed.join(heads, "text_key", "left_semi").dropDuplicates(["text_key"]).select(documents.columns)
+    return kept.where(F.col(id_column).isNotNull()).union(documents.where(F.col(id_column).isNull()))

@@ -30,7 +30,7 @@ ROUNDS = 8
 WORD = r"[\p{L}\p{N}._%+-]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 FORMATS = {
-    "email": rf"(?<!{WORD}){WORD}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": rf"(?<!{WORD}){WORD}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?:/[0-3]\d/|\.[01]\d\.)(?:19|20)\d\d)(?![\d/-])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
     "phone": r"(?<![\d.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"

@@ -51,8 +51,9 @@ def buckets(*parts: np.ndarray) -> np.ndarray:
 def features(texts: list[str], codes: Memo) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of some texts, one row per n-gram kind, and where each text starts in a row.
 
-    Each text begins with a mark, so an empty one has features too. A word
-    that repeats the one before it has a shape of its own.
+    Each text begins with a mark, so an empty one has features too. N-grams
+    lie within one text. A word that repeats the one before it has a shape of
+    its own.
     """
     flat, starts = [], []
     for text in texts:
@@ -61,10 +62,15 @@ def features(texts: list[str], codes: Memo) -> tuple[np.ndarray, np.ndarray]:
         flat.extend(map(codes.__getitem__, text.split()))
     code = np.array(flat, np.uint64)
     word, shape = code >> np.uint64(32), code & np.uint64(0xFFFFFFFF)
-    before = np.roll(word, 1)
-    shape = np.where(word == before, np.uint64(7), shape)
-    shape_before = np.roll(shape, 1)
-    kinds = [buckets(word), buckets(word, before), buckets(shape, shape_before, np.roll(shape, 2))]
+    first = np.zeros(len(flat), bool)
+    first[starts] = True
+
+    def before(values: np.ndarray) -> np.ndarray:
+        """The value of the word before each one; 0 at the start of a text."""
+        return np.where(first, np.uint64(0), np.roll(values, 1))
+
+    shape = np.where(word == before(word), np.uint64(7), shape)
+    kinds = [buckets(word), buckets(word, before(word)), buckets(shape, before(shape), before(before(shape)))]
     return np.stack(kinds), np.array(starts)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cropcast.llm import queries
 from cropcast.llm.byte_bpe import WORDS, BpeCodec, PerfectHash, read_ranks
 from cropcast.llm.language_id import learn_languages
+from cropcast.llm.near_duplicates import drop_near_duplicates
 from cropcast.llm.packing import pack_documents
 from cropcast.llm.quality_classifier import QualityModel, learn_quality
 from cropcast.llm.quality_rules import RULES, policy_ablation, quality_ledger
@@ -186,6 +187,15 @@ def test_quality_score_is_right_on_held_out_documents(spark, sf_medium, odd):
     labels = read_table(spark, sf_medium, "labels")
     right = scored.join(labels, "doc_id").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0]
     assert right > 0.93
+    texts = [text for _, text in sorted(texts_of(spark, sf_medium).items())]
+    weights = learn_quality(read_table(spark, sf_medium, "documents"), labels)
+    scores = []
+    for order, batch in ((texts, 10_000), (texts[::-1], 7)):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        rows = spark.createDataFrame([(text,) for text in order], "text string")
+        scores.append(dict(rows.select("text", QualityModel(rows, weights).score(F.col("text"))).collect()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert scores[0] == scores[1]
     weights = learn_quality(odd, labels.limit(0))
     assert [row[0] for row in odd.select(QualityModel(odd, weights).score(F.col("text"))).collect()] == [0.5] * len(ODD_TEXTS)
 
@@ -230,3 +240,27 @@ def test_near_duplicates_that_repeat_a_passage(spark):
         rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(copy + copy[140:] * 19))]
     found = queries.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert dict(found.collect()) == {doc: doc - doc % 2 for doc, _ in rows}
+
+
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    """Two unrelated texts with the id 1, and a near copy of each."""
+    one, other = " ".join(f"a{n}" for n in range(100)), " ".join(f"b{n}" for n in range(100))
+    rows = [(1, one), (1, other), (2, f"{one} end"), (3, f"{other} end"), (1, one)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(queries.near_duplicate_classes(table).collect()) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+    assert sorted(drop_near_duplicates(table).collect()) == [(1, one), (1, other)]
+
+
+def test_near_duplicate_recall_on_pairs_above_the_threshold(spark):
+    """Of pairs with a similarity of 0.8 to 0.85, half of which repeat passages, nine in ten and more are found."""
+    rng = random.Random(2)
+    rows = []
+    for pair in range(400):
+        base = [f"p{pair}w{n}" for n in range(304)]
+        copy = list(base)
+        for at in rng.sample(range(5, 295, 10), rng.choice([5, 6])):
+            copy[at] = "changed"
+        copy += copy[200:] * rng.choice([0, 0, 3, 9])
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(copy))]
+    found = queries.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id % 2 = 1 and class_id = doc_id - 1").count() >= 0.98 * 400

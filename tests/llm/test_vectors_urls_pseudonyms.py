@@ -139,3 +139,11 @@ def test_dropping_near_duplicates_keeps_columns_and_one_row_a_class(spark):
     assert sorted(row.class_id for row in kept.collect()) == ["a", "c", "d"]
     assert drop_near_duplicates(table.limit(0)).count() == 0
     assert quality_ledger(table.limit(0)).count() == 0
+
+
+def test_pseudonyms_in_very_long_values(spark):
+    """An address with 100,000 host labels and long runs of digits, all made up."""
+    values = ["a@b" + ".b" * 100_000, "7" * 200_000, "1.2" * 100_000, "+49" + " 1" * 100_000, "1234-" * 60_000, "a." * 100_000 + "@"]
+    rows = spark.createDataFrame([(at, f"see {value} there") for at, value in enumerate(values)], "id int, text string")
+    found = dict(rows.select("id", pseudonymized(F.col("text"), "key")["kinds"]).collect())
+    assert found[0] == ["email"] and len(found) == len(values)
