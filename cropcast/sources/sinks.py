@@ -53,28 +53,41 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_csv_export(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """CSV with a header, ISO dates and empty text for NULL, in ``order_by`` order across files.
+#: Lines of one CSV file at most: files whose values may hold line breaks are each read by a single task.
+ROWS_A_CSV_FILE = 1_000_000
+
+
+def write_csv_export(
+    df: DataFrame,
+    path: str,
+    order_by: list[str] | None = None,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    null: str = "",
+) -> None:
+    """CSV with a header and ISO dates, in ``order_by`` order across files; NULL is written as ``null``.
 
     Quotation marks are doubled and backslashes are plain text, as ``read_csv_export`` expects.
     """
     out = df.orderBy(*order_by) if order_by else df
     (
         out.write.mode(mode)
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
+        .option("nullValue", null)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", ROWS_A_CSV_FILE)
         .csv(path)
     )
 
 
-def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """All-text rows of a ``write_csv_export`` folder; values may hold commas, quotation marks and line breaks."""
+def read_csv_export(spark: SparkSession, path: str | list[str], columns: Sequence[str], null: str = "") -> DataFrame:
+    """All-text rows of ``write_csv_export`` folders; values may hold commas, quotation marks and line breaks."""
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return spark.read.schema(schema).options(header=True, multiLine=True, escape='"').csv(path)
+    return spark.read.schema(schema).options(header=True, multiLine=True, escape='"', nullValue=null).csv(path)
 
 
 def write_json_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

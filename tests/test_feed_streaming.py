@@ -77,8 +77,7 @@ def test_ingest_equals_batch_and_survives_restart(spark, sf_medium, work):
     batch = feed.landed_feed_records(read_table(spark, sf_medium, "feed_pages"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-    cursor = lander.cursor()
-    assert cursor.get("last_run_utc")
+    assert lander.state()["last_run_utc"]
 
 
 def test_late_pages_replays_and_pages_that_give_up(spark):
@@ -101,15 +100,57 @@ def test_late_pages_replays_and_pages_that_give_up(spark):
     failed = [page(20 + attempt, 2, 8, None) for attempt in range(1, 5)]
     lander = add([page(11, 1, 8, [padded]), *failed, page(31, 3, 8, [_rec(3)])])
     assert {row.market for row in lander.landed().collect()} == {"  M1 ", "M3"}
-    assert (lander.cursor()["last_ingested_date"], lander.cursor()["page_gave_up"]) == ("2025-03-01", True)
+    assert (lander.state()["last_ingested_date"], lander.state()["page_gave_up"]) == ("2025-03-01", True)
     lander = add([page(41, 2, 1, [_rec(2)])])
     assert {row.market for row in lander.landed().collect()} == {"  M1 ", "M2", "M3"}
-    assert lander.cursor()["last_ingested_date"] == "2025-03-03"
-    last = lander.cursor()["batch_id"]
+    assert lander.state()["last_ingested_date"] == "2025-03-03"
+    last = lander.state()["batch_id"]
     lander.land_batch(spark.read.parquet(pages).where("page_id = 41"), last)
     lander.land_batch(spark.read.parquet(pages).limit(0), last + 1)
     assert lander.landed().count() == 3
-    assert lander.cursor()["batch_id"] == last
+    assert lander.state()["batch_id"] == last
+
+
+def made_up_page(run, offset, attempt, records, day="01/03/2025"):
+    """One attempt at a page of two records; without records it failed."""
+    import datetime as dt
+
+    status = 200 if records is not None else 503
+    number = run * 100 + offset * 10 + attempt
+    return (number, run, "Onion", day, offset, 2, attempt, dt.datetime(2025, 3, 9), status, None, records)
+
+
+def test_a_fetch_that_fails_late_is_taken_back(spark):
+    """Made-up pages: page 2 of a fetch gives up only after page 1 has landed; other days stay as they are."""
+    folder = tempfile.mkdtemp(prefix="run-back-", dir="/tmp")
+    lander = feed_ingest.FeedLander(spark, folder)
+    batches = [
+        [made_up_page(1, 0, 1, [_rec(1)]), made_up_page(1, 0, 1, [_rec(7)], "02/03/2025")],
+        [made_up_page(1, 2, attempt, None) for attempt in range(1, 5)],
+        [made_up_page(2, 0, 1, [_rec(1), _rec(2)]), made_up_page(2, 2, 1, [])],
+    ]
+    markets = [{"M1", "M7"}, {"M7"}, {"M1", "M2", "M7"}]
+    cursors = ["2025-03-02", None, "2025-03-02"]
+    seen = []
+    for number, (rows, expected, cursor) in enumerate(zip(batches, markets, cursors)):
+        seen += rows
+        lander.land_batch(spark.createDataFrame(rows, PAGE_SCHEMA), number)
+        landed = lander.landed()
+        assert {row.market for row in landed.collect()} == expected
+        assert landed.exceptAll(feed.landed_feed_records(spark.createDataFrame(seen, PAGE_SCHEMA))).isEmpty()
+        assert lander.state()["last_ingested_date"] == cursor
+    assert len(lander.state()["days"]["2025-03-02"]["batches"]) == 1
+
+
+def test_landed_text_is_unchanged(spark):
+    """Made-up values with line breaks, quotation marks, backslashes, commas, spaces, and empty or missing text."""
+    odd = ["a\nb\\", 'say "x",\\', "\r\n", "\r", " padded\t", "", None, '"', "\\\"", "#1", "é\u2028"]
+    records = [("Goa", value, f"M{at}", "Onion", value, "FAQ", "01/03/2025", "10", "20", value) for at, value in enumerate(odd)]
+    lander = feed_ingest.FeedLander(spark, tempfile.mkdtemp(prefix="run-text-", dir="/tmp"))
+    page = (*made_up_page(1, 0, 1, records)[:5], 100, *made_up_page(1, 0, 1, records)[6:])
+    lander.land_batch(spark.createDataFrame([page], PAGE_SCHEMA), 0)
+    landed = [tuple(row)[2:] for row in lander.landed().collect()]
+    assert len(landed) == len(records) and set(landed) == set(records)
 
 
 def test_stream_clean_feed_records_equals_batch(spark, sf_medium):
