@@ -117,11 +117,12 @@ def enrich_quotes(
     days: int = ROLLING_DAYS,
     volatility_threshold: float = VOLATILITY_THRESHOLD,
     z_threshold: float = ANOMALY_Z,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The 23-column fact from cleaned quotes, one output row per input row.
+    """The 23-column fact from cleaned quotes, one output row per input row, and their columns ``keep``.
 
     The rows, their daily series means and the commodity statistics all read
-    the same cleaned quotes, so Spark reuses that one shuffle output.
+    the quotes, so pass a written table where these are costly to compute.
     """
     stats = commodity_stats(quotes)
     q = flag_price_consistency(quotes)
@@ -129,4 +130,4 @@ def enrich_quotes(
     q = add_rolling_average(q, SERIES_KEYS, days)
     q = flag_volatility(q, volatility_threshold)
     q = flag_zscore(q, z_threshold, stats=stats)
-    return q.select(*FACT_COLUMNS)
+    return q.select(*FACT_COLUMNS, *keep)
