@@ -1,13 +1,15 @@
-"""Forecasting jobs over the daily median series of (commodity, state), and their restating statements."""
+"""Forecasting jobs over daily median series, mostly of (commodity, state), and their restating statements."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.operators import forecast as FC
+from cropcast.operators import series_forecast as SF
 from cropcast.operators import timeseries as TS
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import fact
+from cropcast.sources import sinks
 
 KEYS = ("commodity", "state")
 
@@ -57,6 +59,19 @@ def forecast_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.accuracy_report_lines(FC.backtest(_series(spark, data_dir), KEYS), KEYS)
 
 
+def market_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest and 90-day forecast of every commodity in every single market with enough history.
+
+    The forecasts are written as a table, next to the errors of each series.
+    """
+    quotes = fact(spark, data_dir)
+    run = f"{sinks.output_folder(spark, 'market-forecasts')}/{sinks.new_run_name()}"
+    sinks.write_table(SF.forecast_market_series(quotes), f"{run}/forecasts")
+    forecasts = spark.read.parquet(f"{run}/forecasts")
+    sinks.write_table(SF.series_errors(forecasts, quotes), f"{run}/errors")
+    return forecasts
+
+
 _SERIES = """
 SELECT commodity, state, arrival_date AS ds, median(modal_price) AS y, count(*) AS quotes
 FROM fact GROUP BY 1, 2, 3
