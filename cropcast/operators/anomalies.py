@@ -213,7 +213,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def anomaly_summary_lines(q: DataFrame, k: int = 5) -> DataFrame:
-    """The anomaly summary as ordered Markdown lines (line_no, text)."""
+    """The anomaly summary as ordered Markdown lines (line_no, text); without anomalies it is a single sentence."""
     spark = q.sparkSession
     totals = anomaly_totals(q)
     conc = anomaly_concentration(q, k)
@@ -235,10 +235,7 @@ def anomaly_summary_lines(q: DataFrame, k: int = 5) -> DataFrame:
             )
         ),
     )
-    parts = [
-        _const(spark, 0, ["# Anomaly summary", ""]),
-        head,
-    ]
+    parts: list[DataFrame] = []
     for i, (title, frame, col) in enumerate(
         (
             ("Commodity", conc.where(F.col("dimension") == "commodity"), "value"),
@@ -263,4 +260,6 @@ def anomaly_summary_lines(q: DataFrame, k: int = 5) -> DataFrame:
             ["anomaly_type"],
         )
     )
-    return split_lines(number_lines(parts))
+    some = totals.where("anomalies > 0").select("anomalies")
+    details = [part.join(some, F.lit(True), "left_semi") for part in parts]
+    return split_lines(number_lines([_const(spark, 0, ["# Anomaly summary", ""]), head, *details]))

@@ -64,6 +64,7 @@ def write_csv_export(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     null: str = "",
+    header: bool = True,
 ) -> None:
     """CSV with a header and ISO dates, in ``order_by`` order across files; NULL is written as ``null``.
 
@@ -73,7 +74,7 @@ def write_csv_export(
     (
         out.write.mode(mode)
         .partitionBy(*partition_by)
-        .option("header", True)
+        .option("header", header)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", null)
         .option("escape", '"')
@@ -100,6 +101,25 @@ def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -
     lines.repartition(1).sortWithinPartitions("line_no").select("text").write.mode(mode).text(path)
 
 
+def join_parts(spark: SparkSession, folder: str, path: str, first_line: str = "") -> None:
+    """One plain file from the part files of a written folder, in their order, after an optional first line.
+
+    The bytes pass through the driver, a buffer at a time, so this is for reports of bounded size.
+    """
+    fs, target = _fs(spark, path)
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    out = fs.create(target, False)
+    try:
+        if first_line:
+            out.write(bytearray(f"{first_line}\n".encode("utf-8")))
+        for name in sorted(n for n in list_names(spark, folder) if n.startswith("part-")):
+            part = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            part.close()
+    finally:
+        out.close()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file atomically: write a unique temporary name, then rename it.
 
