@@ -8,13 +8,16 @@ the session's checkpoint folder and read from there (see ``fact``).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.config import FACT_COLUMNS
 from cropcast.operators.cleaning import apply_row_rules, passing_quotes, standardize_raw_quotes
 from cropcast.operators.features import enrich_quotes
+from cropcast.session import ensure_checkpoint_dir
 from cropcast.sources.landing import stage_lines
 from cropcast.sources.sinks import read_published_fact
 
@@ -28,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The session's folder for what the job ``name`` keeps between calls about ``data_dir``."""
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{source}"
+
+
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of landed files with a usable header (see ``sources.landing``)."""
     lines = read_table(spark, data_dir, "price_quotes_raw")
@@ -86,10 +95,6 @@ def _materialize(spark: SparkSession, data_dir: str) -> str:
     base = _PUBLISHED.get(key)
     if base is not None:
         return base
-    import uuid
-
-    from cropcast.session import ensure_checkpoint_dir
-
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quote-fact-{uuid.uuid4().hex}"
     apply_row_rules(staged_lines(spark, data_dir)).write.parquet(f"{base}/checked_lines")
     checked = spark.read.parquet(f"{base}/checked_lines")
