@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.operators import measures as M
+from cropcast.operators import slices
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import fact
+from cropcast.sources import sinks
 
 
 def basic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,17 @@ def sliced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard measures for every choice of the global slicers.
+
+    They come from totals per day, commodity and state, which are written as a
+    table; ``slice_measures`` gives the measures of any date range from it.
+    """
+    path = f"{sinks.output_folder(spark, 'daily-totals')}/{sinks.new_run_name()}"
+    sinks.write_table(slices.daily_totals(fact(spark, data_dir)), path)
+    return slices.slicer_cube(spark.read.parquet(path))
+
+
 BASIC_MEASURES_SQL = over_fact("""
 SELECT commodity, state, avg(modal_price) AS avg_modal_price, max(max_price) AS max_price_recorded,
        min(min_price) AS min_price_recorded, count(*) AS total_market_entries,
