@@ -58,6 +58,20 @@ def rolling_daily_mean(
     return daily.withColumn(out, F.avg(value).over(w))
 
 
+def mean_of_days_before(
+    asked: DataFrame, known: DataFrame, value: str, keys: Sequence[str], days: int = ROLLING_DAYS, out: str = "usual"
+) -> DataFrame:
+    """(keys, arrival_date, value, out) of every day in either table: its own value and the mean of the ``days`` before.
+
+    ``known`` has one value per series and day; days without one are left out
+    of the mean. The days of ``asked`` are put among those of ``known``, so a
+    single window serves all of them.
+    """
+    every = asked.select(*keys, "arrival_date").distinct().join(known, [*keys, "arrival_date"], "full")
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("arrival_date")).rangeBetween(-days, -1)
+    return every.select(*keys, "arrival_date", value, F.avg(value).over(before).alias(out))
+
+
 def add_rolling_average(
     q: DataFrame, keys: Sequence[str] = SERIES_KEYS, days: int = ROLLING_DAYS
 ) -> DataFrame:

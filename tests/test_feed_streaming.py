@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from oracle import assert_same_rows, duck_connection
 from pyspark.sql import functions as F
 
 from cropcast.config import RAW_COLUMNS
@@ -15,7 +16,7 @@ from cropcast.plans import feeds
 from cropcast.plans.tables import read_table, table_path
 from cropcast.sources import feed
 from cropcast.sources.landing import stage_lines
-from cropcast.streaming import feed_ingest, quality_streams
+from cropcast.streaming import alerts, feed_ingest, quality_streams
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, request_commodity string, request_date string, page_offset int, "
@@ -160,6 +161,33 @@ def test_stream_clean_feed_records_equals_batch(spark, sf_medium):
     assert streamed.exceptAll(batch).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_feed_alerts_equal_their_statement(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    for _ in range(2):
+        assert_same_rows(feeds.stream_feed_alerts(spark, data_dir), duck_connection(data_dir), feeds.STREAM_FEED_ALERTS_SQL)
+
+
+def test_an_alert_is_raised_once(spark):
+    """Made-up pages: a price far above the series comes again later, then on a page that was fetched earlier."""
+    import datetime as dt
+
+    rows = [("Onion", "Goa", "North", "M1", dt.date(2025, 2, 20 + day), 10.0 + day % 2) for day in range(8)]
+    known = spark.createDataFrame(rows, "commodity string, state string, district string, market string, arrival_date date, modal_price double")
+    watch = alerts.PriceWatch(spark, known, tempfile.mkdtemp(prefix="run-alerts-", dir="/tmp"))
+    raised = []
+    for batch_id, hour in enumerate((9, 12, 6)):
+        page = list(made_up_page(batch_id, 0, 1, [_rec(1), ("Goa", "North", "M1", "Onion", "Red", "FAQ", "01/03/2025", "9", "20", "10.5")]))
+        page[7] = dt.datetime(2025, 3, 9, hour)
+        pages = spark.createDataFrame([tuple(page)], PAGE_SCHEMA)
+        for _ in range(2):
+            watch.watch_batch(pages, batch_id)
+        raised.append(watch.sightings(watch.alerts().schema).where(F.col("batch_id") == batch_id).count())
+        found = watch.alerts().collect()
+        assert [(row.modal_price, row.recent_price, row.first_seen_at.hour) for row in found] == [(15.0, 10.5, 6 if hour == 6 else 9)]
+    assert raised == [1, 0, 1]
+
+
 def test_stream_file_quality_equals_batch(spark, sf_medium):
     streamed = feeds.stream_file_quality(spark, sf_medium)
     staged = stage_lines(read_table(spark, sf_medium, "raw_files"), read_table(spark, sf_medium, "price_quotes_raw"))
