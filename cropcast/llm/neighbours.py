@@ -51,7 +51,8 @@ def search_block(
     unseen = ids[None, :] != query_ids[:, None]
     wanted = np.minimum(k, unseen.sum(axis=1))
     open_queries = np.flatnonzero(wanted)
-    radius = FIRST_RADIUS * float(np.median(np.linalg.norm(vectors, axis=1)))
+    # Norms of very small vectors may come out as 0, from which the radius could not grow.
+    radius = max(FIRST_RADIUS * float(np.median(np.linalg.norm(vectors, axis=1))), np.finfo(float).tiny)
     while len(open_queries):
         reach, still_open = HALF_WIDTH * radius, []
         at = centre[:, open_queries]

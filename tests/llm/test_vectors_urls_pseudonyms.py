@@ -147,3 +147,9 @@ def test_pseudonyms_in_very_long_values(spark):
     rows = spark.createDataFrame([(at, f"see {value} there") for at, value in enumerate(values)], "id int, text string")
     found = dict(rows.select("id", pseudonymized(F.col("text"), "key")["kinds"]).collect())
     assert found[0] == ["email"] and len(found) == len(values)
+
+
+def test_the_search_ends_on_very_small_vectors(spark):
+    rows = [(at, [1e-200 * at, 2e-200]) for at in range(1, 30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert nearest_neighbours(table, table.where("vec_id < 3"), k=3).count() == 6
