@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.operators import dashboards as D
 from cropcast.operators import measures as M
+from cropcast.operators.selection import exact_quantiles
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import fact
 
@@ -100,6 +101,13 @@ def approx_commodity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.approx_commodity_quantiles(fact(spark, data_dir))
 
 
+def commodity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price quantiles per commodity, however many quotes it has."""
+    quantiles = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    found = exact_quantiles(fact(spark, data_dir), ["commodity"], "modal_price", quantiles)
+    return found.withColumnRenamed("rows", "quotes")
+
+
 def daily_median_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily median price per commodity with its 30-day mean."""
     return D.daily_median_trend(fact(spark, data_dir))
@@ -244,3 +252,10 @@ SELECT commodity, arrival_date, daily_median,
                                RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS rolling_30d_median_mean
 FROM (SELECT commodity, arrival_date, median(modal_price) AS daily_median FROM fact GROUP BY 1, 2)
 """)
+
+COMMODITY_QUANTILES_SQL = over_fact("""
+SELECT commodity, count(modal_price) AS quotes, quantile_cont(modal_price, 0.05) AS p05,
+       quantile_cont(modal_price, 0.25) AS p25, quantile_cont(modal_price, 0.5) AS p50,
+       quantile_cont(modal_price, 0.75) AS p75, quantile_cont(modal_price, 0.95) AS p95
+FROM fact GROUP BY commodity
+""")
