@@ -72,7 +72,7 @@ PUBLISHED_CONF = "cropcast.fact.published"
 _PUBLISHED: dict[tuple, str] = {}
 
 
-def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+def input_signature(spark: SparkSession, data_dir: str) -> tuple:
     """Paths, sizes and modification times of the fact's input files (a listing, no data read)."""
     jvm = spark._jvm
     sig = []
@@ -91,7 +91,7 @@ def _materialize(spark: SparkSession, data_dir: str) -> str:
 
     Built on first use: a failed build is forgotten, so the next call tries again.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _input_signature(spark, data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), input_signature(spark, data_dir))
     base = _PUBLISHED.get(key)
     if base is not None:
         return base
