@@ -1,7 +1,7 @@
 """Language identification by cross-parsing: the language whose text explains a document in fewest phrases wins.
 
-For each language, a suffix automaton of some labelled text knows every
-substring of that text. A document is parsed greedily into the longest phrases
+For each language, a suffix automaton of some labelled texts knows every
+substring of them. A document is parsed greedily into the longest phrases
 that the automaton knows (Ziv and Merhav's cross-parsing). A phrase costs the
 logarithm of the length of the language's text, so the sum over a document
 estimates how many bits it takes, given that language.
@@ -10,7 +10,7 @@ estimates how many bits it takes, given that language.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -20,20 +20,14 @@ from pyspark.sql import functions as F
 
 from cropcast.llm.sampling import sample_labelled
 
-#: Labelled documents per language that are learned from, and the most characters of each and symbols of all together.
-SAMPLE_DOCUMENTS = 200
-EXCERPT = 400
-TRAINING_SYMBOLS = 16_000
-#: Steps in which a place in a document is told.
-PLACES = 1 << 20
+#: Labelled documents per language that are learned from, each in whole.
+SAMPLE_DOCUMENTS = 50
 #: Documents are parsed in rows of this many symbols, side by side; each row begins a phrase.
 ROW = 256
 SYMBOLS_A_BATCH = 1 << 21
 UNDETERMINED = "und"
-#: Symbol numbers: the end of a row or excerpt, any run of other characters, and letters that no language has.
+#: Symbol numbers: the end of a row or text, any run of other characters, and letters that no language has.
 PAD, SPACE, UNKNOWN = 0, 1, 2
-#: Set in a transition that begins a new phrase.
-NEW_PHRASE = 1 << 30
 
 
 @cache
@@ -52,23 +46,6 @@ def symbols(text: str, numbers: np.ndarray) -> np.ndarray:
     return found[~space]
 
 
-def spread(sequences: list[np.ndarray], places: Sequence[float], total: int) -> np.ndarray:
-    """Equal pieces of all sequences, ``total`` symbols together, each followed by ``PAD``.
-
-    A piece lies at its sequence's place, from 0 (start) to 1 (end). What a
-    short sequence leaves of its share goes to the longer ones.
-    """
-    sizes = [0] * len(sequences)
-    for done, at in enumerate(sorted(range(len(sequences)), key=lambda at: len(sequences[at]))):
-        sizes[at] = min(len(sequences[at]), total // (len(sequences) - done))
-        total -= sizes[at]
-    pieces = []
-    for sequence, place, size in zip(sequences, places, sizes, strict=True):
-        start = int(place * (len(sequence) - size + 1))
-        pieces += [sequence[start : start + size], [PAD]]
-    return np.concatenate(pieces).astype(np.int64)
-
-
 def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts every substring; state 0 is the start."""
     transitions, links, longest, last = [{}], [-1], [0], 0
@@ -98,37 +75,73 @@ def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
     return transitions
 
 
-class CrossParser:
-    """One suffix automaton per language, as a shared table of transitions.
+class Transitions:
+    """An automaton's transitions in flat arrays that hold only those that exist.
 
-    Each language has some excerpts, with the place from 0 to 1 to learn from in each.
+    The transition of a state by a symbol lies at ``base[state] + symbol``, if
+    ``owner`` names that state there. States share the arrays, as the
+    transitions of one fill the gaps between those of others.
     """
 
-    def __init__(self, excerpts: dict[str, list[tuple[str, float]]]) -> None:
-        self.languages = sorted(excerpts)
-        texts = (text for parts in excerpts.values() for text, _ in parts)
-        letters = sorted({letter for text in texts for letter in text.lower() if letter.isalpha()})
+    def __init__(self, automaton: list[dict[int, int]], width: int) -> None:
+        self.base = np.zeros(len(automaton), np.int32)
+        taken, slot = bytearray(b"\1" * width + bytes(4 * width)), width
+        several = [state for state, targets in enumerate(automaton) if len(targets) > 1]
+        for state in sorted(several, key=lambda state: -len(automaton[state])):
+            lowest = min(automaton[state])
+            steps = [symbol - lowest for symbol in automaton[state]]
+            while True:
+                if len(taken) < slot + 3 * width:
+                    taken.extend(bytes(len(taken)))
+                slot = taken.find(0, slot)
+                if not any(taken[slot + step] for step in steps):
+                    break
+                slot += 1
+            for step in steps:
+                taken[slot + step] = 1
+            self.base[state] = slot - lowest
+        single = [(state, *targets) for state, targets in enumerate(automaton) if len(targets) == 1]
+        taken.extend(bytes(len(single)))
+        states, only = np.array(single, np.int64).reshape(-1, 2).T
+        self.base[states] = np.flatnonzero(np.frombuffer(taken, np.uint8) == 0)[: len(single)] - only
+
+        every = [(state, symbol, to) for state, targets in enumerate(automaton) for symbol, to in targets.items()]
+        states, by, targets = np.array(every, np.int64).reshape(-1, 3).T
+        at = self.base[states] + by
+        size = max(int(self.base.max()), 0) + width
+        self.owner, self.target = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+        self.owner[at], self.target[at] = states, targets
+        self.first = np.zeros(width, np.int32)
+        self.first[list(automaton[0])] = list(automaton[0].values())
+
+    def misses(self, columns: np.ndarray) -> np.ndarray:
+        """How often each row of symbols, given column by column, leaves the automaton and begins anew."""
+        state = np.zeros(columns.shape[1], np.int32)
+        missed = np.zeros(columns.shape[1], np.int64)
+        for column in columns:
+            at = self.base[state] + column
+            known = self.owner[at] == state
+            state = np.where(known, self.target[at], self.first[column])
+            missed += ~known
+        return missed
+
+
+class CrossParser:
+    """One suffix automaton per language, learned from the language's texts."""
+
+    def __init__(self, texts: dict[str, list[str]]) -> None:
+        self.languages = sorted(texts)
+        letters = sorted({letter for own in texts.values() for text in own for letter in set(text.lower()) if letter.isalpha()})
         self.letters = np.array([ord(letter) for letter in letters], np.int64)
         self.width = len(letters) + 3
-        numbers, tables, self.starts, states = self.numbers(), [], [], 0
-        self.phrase_bits = []
+        self.automata, self.phrase_bits, numbers = [], [], self.numbers()
         for language in self.languages:
-            parts, places = zip(*excerpts[language], strict=True)
-            sequence = spread([symbols(text, numbers) for text in parts], places, TRAINING_SYMBOLS)
-            automaton = suffix_automaton(sequence.tolist())
-            first = np.full(self.width, states, np.int64)
-            for symbol, target in automaton[0].items():
-                first[symbol] = states + target
-            table = np.tile(first | NEW_PHRASE, (len(automaton), 1))
-            for state, targets in enumerate(automaton):
-                for symbol, target in targets.items():
-                    table[state, symbol] = states + target
-            table[:, PAD] = states
-            tables.append(table.astype(np.int32))
-            self.starts.append(states)
+            sequence = [symbol for text in texts[language] for symbol in (*symbols(text, numbers).tolist(), PAD)]
+            automaton = suffix_automaton(sequence)
+            for targets in automaton:
+                targets.pop(PAD, None)
+            self.automata.append(Transitions(automaton, self.width))
             self.phrase_bits.append(math.log2(len(sequence) + 2))
-            states += len(automaton)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
 
     def numbers(self) -> np.ndarray:
         """Symbol number by code point."""
@@ -139,21 +152,15 @@ class CrossParser:
     def phrases(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Phrases begun per (sequence, language)."""
         rows = [max(1, -(-len(sequence) // ROW)) for sequence in sequences]
-        grid = np.zeros((sum(rows), ROW), np.int32)
+        grid = np.full((sum(rows), ROW), PAD, np.int32)
         at = np.cumsum([0, *rows])
         for sequence, row in zip(sequences, at[:-1], strict=True):
             grid.reshape(-1)[row * ROW : row * ROW + len(sequence)] = sequence
-        counts = np.empty((len(sequences), len(self.languages)), np.int64)
         columns = np.ascontiguousarray(grid.T)
-        for k, start in enumerate(self.starts):
-            state = np.full(len(grid), start, np.int32)
-            begun = np.ones(len(grid), np.int32)
-            for column in columns:
-                state = self.table[state * self.width + column]
-                begun += state >= NEW_PHRASE
-                state &= NEW_PHRASE - 1
-            counts[:, k] = np.add.reduceat(begun, at[:-1])
-        return counts
+        # Every row begins a phrase; no automaton knows the padding, which begins none.
+        begun = 1 - (columns == PAD).sum(axis=0)
+        counts = [np.add.reduceat(begun + automaton.misses(columns), at[:-1]) for automaton in self.automata]
+        return np.stack(counts, axis=1)
 
     def predict(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The best language's position and its share of the likelihood, for each sequence."""
@@ -168,8 +175,8 @@ GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 class LanguageModel:
     """Predicts the language of a text column; made by ``learn_languages``."""
 
-    def __init__(self, documents: DataFrame, excerpts: dict[str, list[tuple[str, float]]]) -> None:
-        shared = documents.sparkSession.sparkContext.broadcast(CrossParser(excerpts))
+    def __init__(self, documents: DataFrame, texts: dict[str, list[str]]) -> None:
+        shared = documents.sparkSession.sparkContext.broadcast(CrossParser(texts))
 
         @F.arrow_udf("struct<lang_pred:string,score:double>")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -210,21 +217,16 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang"
 ) -> LanguageModel:
-    """Fit a model on excerpts of about ``SAMPLE_DOCUMENTS`` documents per language.
+    """Fit a model on about ``SAMPLE_DOCUMENTS`` whole documents per language, which the driver gathers.
 
-    All of them together give at most ``TRAINING_SYMBOLS`` symbols, which is 80
-    of each of 200 documents, and no document gives more than ``EXCERPT``
-    characters. A hash of the id decides where in its document an excerpt lies.
-    Rows with a null id, text or language teach nothing. With no labelled row
-    at all, every prediction is ``und``.
+    A hash of the id chooses them. Rows with a null id, text or language teach
+    nothing. Of rows that repeat an id and language, the least text counts.
+    With no labelled row at all, every prediction is ``und``.
     """
     rows = labelled.select(id_column, text_column, language_column).dropna()
     sample = F.broadcast(sample_labelled(rows, id_column, language_column, SAMPLE_DOCUMENTS))
-    place = F.pmod(F.xxhash64(id_column, F.lit("place")), F.lit(PLACES)) / PLACES
-    start = F.floor(place * F.greatest(F.length(text_column) - EXCERPT + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.min(F.substring(text_column, start, F.lit(EXCERPT))).alias("excerpt")
-    found = rows.join(sample, [id_column, language_column]).groupBy(id_column, language_column).agg(excerpt)
-    excerpts: dict[str, list[tuple[str, float]]] = {}
-    for _, language, text, at in sorted(found.withColumn("place", place).collect()):
-        excerpts.setdefault(language, []).append((text, at))
-    return LanguageModel(labelled, excerpts)
+    found = rows.join(sample, [id_column, language_column]).groupBy(id_column, language_column).agg(F.min(text_column))
+    texts: dict[str, list[str]] = {}
+    for _, language, text in sorted(found.collect()):
+        texts.setdefault(language, []).append(text)
+    return LanguageModel(labelled, texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cropcast.llm import queries
 from cropcast.llm.byte_bpe import WORDS, BpeCodec, PerfectHash, read_ranks
-from cropcast.llm.language_id import learn_languages
+from cropcast.llm.language_id import ROW, CrossParser, learn_languages, symbols
 from cropcast.llm.near_duplicates import drop_near_duplicates
 from cropcast.llm.packing import pack_documents
 from cropcast.llm.quality_classifier import QualityModel, learn_quality
@@ -167,6 +168,35 @@ def test_language_is_right_on_held_out_documents(spark, sf_medium, odd):
     assert odd.select(nothing.predict(F.col("text"))["lang_pred"]).distinct().collect() == [("und",)]
 
 
+def test_phrases_equal_a_plain_cross_parse():
+    """Twenty made-up languages, four of them with 3,000 letters, fit in 100 MB."""
+    rng = random.Random(11)
+    many = [chr(point) for point in range(0x4E00, 0x4E00 + 3000)]
+
+    def prose(letters, words):
+        return " ".join("".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(words))
+
+    alphabets = [many if n < 4 else rng.sample("abcdefghijklmnopqrstuvwxyzäöüßéèñ", 12) for n in range(20)]
+    texts = {f"l{n:02}": [prose(letters, 150) for _ in range(50)] for n, letters in enumerate(alphabets)}
+    parser = CrossParser(texts)
+    assert len(pickle.dumps(parser)) < 100_000_000
+    asked = [prose(letters, 120) for letters in alphabets[2:7]] + ["", "Ωω, abc", texts["l05"][7]]
+    sequences = [symbols(text, parser.numbers()) for text in asked]
+    found = parser.phrases(sequences)
+    for k, language in enumerate(parser.languages):
+        learned = "\0".join("".join(map(chr, symbols(text, parser.numbers()))) for text in texts[language])
+        for sequence, phrases in zip(sequences, found[:, k], strict=True):
+            expected = 0
+            for start in range(0, max(1, len(sequence)), ROW):
+                expected, phrase = expected + 1, ""
+                for symbol in map(chr, sequence[start : start + ROW]):
+                    if phrase + symbol in learned:
+                        phrase += symbol
+                    else:
+                        expected, phrase = expected + 1, symbol if symbol in learned else ""
+            assert phrases == expected
+
+
 def test_languages_are_learned_beyond_shared_beginnings_and_small_ids(spark):
     """Every text begins alike, and those with small ids end there; the two languages are made up."""
     rng = random.Random(3)
