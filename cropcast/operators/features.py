@@ -139,9 +139,9 @@ def enrich_quotes(
     the quotes, so pass a written table where these are costly to compute.
     """
     stats = commodity_stats(quotes)
-    q = flag_price_consistency(quotes)
+    # The join comes first: columns derived from the row alone need not be shuffled and sorted with it.
+    q = flag_price_consistency(add_rolling_average(quotes, SERIES_KEYS, days))
     q = add_calendar(q).withColumn("price_range", F.col("max_price") - F.col("min_price"))
-    q = add_rolling_average(q, SERIES_KEYS, days)
     q = flag_volatility(q, volatility_threshold)
     q = flag_zscore(q, z_threshold, stats=stats)
     return q.select(*FACT_COLUMNS, *keep)

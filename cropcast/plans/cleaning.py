@@ -15,7 +15,7 @@ from cropcast.operators import cleaning as C
 from cropcast.operators import quality as Q
 from cropcast.operators.features import enrich_quotes as build_fact
 from cropcast.plans.sql import over_fact
-from cropcast.plans.tables import checked_lines, fact, read_table
+from cropcast.plans.tables import checked_lines, fact, read_table, written_quotes
 from cropcast.sources import landing
 from cropcast.sources import sinks
 
@@ -123,9 +123,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     staged = write_landed(spark, data_dir, base)
     sinks.write_table(C.apply_row_rules(staged), f"{base}/checked_lines")
     checked = spark.read.parquet(f"{base}/checked_lines")
-    sinks.write_table(C.passing_quotes(checked).distinct(), f"{base}/quotes")
-    fact_df = build_fact(spark.read.parquet(f"{base}/quotes"))
-    sinks.write_table(fact_df, f"{base}/quote_fact", partition_by=["commodity", "year"])
+    with written_quotes(spark, f"{base}/checked_lines", f"{base}/quotes") as quotes:
+        sinks.write_table(build_fact(quotes), f"{base}/quote_fact", partition_by=["commodity", "year"])
 
     written = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)
     Q.raise_on_violations(Q.check_constraints(written), "rule")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -12,11 +13,13 @@ from oracle import assert_frames_close
 from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS
+from cropcast.operators.cleaning import apply_row_rules
+from cropcast.operators.features import enrich_quotes
 from cropcast.operators.quality import QualityError
 from cropcast.plans import anomalies, cleaning, dashboards, forecasts, insights, tables
 from cropcast.plans.cleaning import run_cleaning
 from cropcast.plans.refresh import CSV_EXPORTS, TEXT_REPORTS, run_refresh
-from cropcast.plans.tables import build_fact
+from cropcast.plans.tables import build_fact, checked_lines, staged_lines, written_quotes
 from cropcast.sources import feed, landing, sinks
 
 
@@ -144,3 +147,26 @@ def test_no_usable_file_fails(spark):
     ).write.parquet(os.path.join(folder, "price_quotes_raw.parquet"))
     with pytest.raises(NoUsableFileError):
         land_raw_files(spark, folder)
+
+
+def test_quotes_are_shuffled_once_for_the_fact(spark, sf_small, tmp_path, capsys):
+    lines = f"{tmp_path}/lines"
+    apply_row_rules(staged_lines(spark, sf_small)).write.parquet(lines)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with written_quotes(spark, lines, f"{tmp_path}/quotes") as quotes:
+            built = enrich_quotes(quotes)
+            built.explain("formatted")
+            rows = built.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+    assert exchanges and not any("variety#" in part for part in exchanges)
+    assert rows == spark.read.parquet(f"{tmp_path}/quotes").distinct().count() == build_fact(spark, sf_small).count()
+
+
+def test_checked_lines_do_not_wait_for_the_fact(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(tables, "_PUBLISHED", {})
+    monkeypatch.setattr(tables, "enrich_quotes", None)
+    assert checked_lines(spark, sf_small).count() == staged_lines(spark, sf_small).count()
