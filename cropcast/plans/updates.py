@@ -5,27 +5,30 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS
 from cropcast.operators import increments as N
 from cropcast.operators import quality as Q
-from cropcast.operators.cleaning import apply_row_rules, passing_quotes
+from cropcast.operators.cleaning import apply_row_rules, keep_rows
 from cropcast.operators.features import add_calendar, flag_price_consistency, flag_volatility, flag_zscore
 from cropcast.plans.tables import staged_lines, work_dir
 from cropcast.sources import sinks
 
 QUOTE_SCHEMA = (
     "state string, district string, market string, commodity string, variety string, grade string, arrival_date date, "
-    "min_price double, max_price double, modal_price double, previous_avg double, rolling_30d_avg double"
+    "min_price double, max_price double, modal_price double, landed_on string, "
+    "flags array<struct<landing_day: string, volatile: boolean>>, rolling_30d_avg double"
 )
-PRICE_SCHEMA = "commodity string, modal_price double, before bigint, added bigint"
+PRICE_SCHEMA = "commodity string, modal_price double, landed_on string, quotes bigint"
+STATS_SCHEMA = "landing_day string, commodity string, old_mean double, old_deviation double, mean double, deviation double"
 REPORT_SCHEMA = (
     "landing_day date, files bigint, lines bigint, new_quotes bigint, fact_rows bigint, anomaly_rows bigint, "
     "volatility_rows bigint, anomalies_raised bigint, anomalies_cleared bigint, volatility_raised bigint, "
     "volatility_cleared bigint"
 )
+REPORT_COLUMNS = [column.split()[0] for column in REPORT_SCHEMA.split(", ")]
 
 
 class FactStore:
@@ -52,17 +55,19 @@ class FactStore:
         names = {f"{commodity}_{month}" for commodity, month in months} if months is not None else set(self.state["months"])
         paths = [f"{self.folder}/{self.state['months'][name]}" for name in sorted(names & set(self.state["months"]))]
         rows = self.spark.read.schema(QUOTE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], QUOTE_SCHEMA)
-        return rows.drop("previous_avg")
+        return rows.drop("landed_on", "flags")
 
-    def add(self, landing_day: str, quotes: DataFrame, months: list[tuple[str, str]], files: int, lines: int) -> None:
-        """Add the cleaned ``quotes`` of a landing day, which lie in the given (commodity, month) pairs.
+    def add(self, landed: list[Row], quotes: DataFrame, months: list[Row]) -> None:
+        """Add the cleaned ``quotes`` of some landing days, which lie in the given (commodity, month) pairs.
 
-        Reads and rewrites only months whose rolling means can change.
+        ``landed`` has landing_day, files and lines of each day, in order.
+        Reads and rewrites only months whose rolling means can change, once for
+        all days.
         """
         name = f"update-{self.state['updates']:06d}-{uuid.uuid4().hex[:8]}"
         changed, read = set(), set()
-        for commodity in {commodity for commodity, _ in months}:
-            to_change, to_read = N.touched_months(month for crop, month in months if crop == commodity)
+        for commodity in {row.commodity for row in months}:
+            to_change, to_read = N.touched_months(row.month for row in months if row.commodity == commodity)
             changed |= {(commodity, month) for month in to_change}
             read |= {(commodity, month) for month in to_read}
         part = F.concat_ws("_", "commodity", F.date_format("arrival_date", "yyyy-MM"))
@@ -74,38 +79,48 @@ class FactStore:
         paths = [f"{self.folder}/{name}/quotes/part={part}" for part in parts]
         written = self.spark.read.schema(QUOTE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], QUOTE_SCHEMA)
 
-        before, after = self.moments(), self.moments()
-        # One row for each commodity of the allow-list at most.
-        changes = N.commodity_changes(written).collect()
-        for row in changes:
-            after[row.commodity] = before.get(row.commodity, N.Moments()).merged(N.Moments(*row[1:4]))
-        prices = self.price_counts(written.where("previous_avg is null"), f"{name}/prices")
-        last = self.state["days"][-1] if self.state["days"] else {"fact_rows": 0, "volatility_rows": 0}
-        added, raised, cleared, new_flags = (
-            sum(row[field] for row in changes) for field in ("count", "raised", "cleared", "new_flags")
-        )
-        report = {
-            "landing_day": landing_day, "files": files, "lines": lines,
-            "new_quotes": added, "fact_rows": last["fact_rows"] + added,
-            "volatility_rows": last["volatility_rows"] + new_flags + raised - cleared,
-            "volatility_raised": raised, "volatility_cleared": cleared,
-            **N.anomaly_changes(prices, before, after).first().asDict(),
-        }
+        # One row for each landing day and commodity of the allow-list at most.
+        added = N.added_moments(written).collect()
+        moments, stats = self.moments(), []
+        for day in landed:
+            before = dict(moments)
+            for row in added:
+                if row.landed_on == day.landing_day:
+                    moments[row.commodity] = before.get(row.commodity, N.Moments()).merged(N.Moments(*row[2:5]))
+            for commodity, now in moments.items():
+                was = before.get(commodity, N.Moments())
+                stats.append((day.landing_day, commodity, was.mean, was.deviation, now.mean, now.deviation))
+        prices = self.price_counts(written.where(F.col("landed_on") != N.EARLIER), f"{name}/prices")
+        anomalies = N.anomaly_changes(prices, self.spark.createDataFrame(stats, STATS_SCHEMA))
+        changes = {day.landing_day: {} for day in landed}
+        for row in [*anomalies.collect(), *N.volatility_changes(written).collect()]:
+            changes[row.landing_day] |= row.asDict()
+
+        days = list(self.state["days"])
+        for day in landed:
+            last = days[-1] if days else {"fact_rows": 0, "volatility_rows": 0}
+            new = sum(row["count"] for row in added if row.landed_on == day.landing_day)
+            report = dict.fromkeys(REPORT_COLUMNS, 0) | changes[day.landing_day]
+            flags = report.pop("new_flags", 0) + report["volatility_raised"] - report["volatility_cleared"]
+            days.append(report | day.asDict() | {
+                "new_quotes": new, "fact_rows": last["fact_rows"] + new, "volatility_rows": last["volatility_rows"] + flags,
+            })
         state = {
             "updates": self.state["updates"] + 1,
             "months": self.state["months"] | {part: f"{name}/quotes/part={part}" for part in parts},
-            "moments": after, "prices": f"{name}/prices", "days": [*self.state["days"], report],
+            "moments": moments, "prices": f"{name}/prices", "days": days,
         }
         sinks.write_small_file(self.spark, f"{self.folder}/state/{state['updates']:06d}.json", json.dumps(state))
         self.state = json.loads(json.dumps(state))
 
     def price_counts(self, new: DataFrame, name: str) -> DataFrame:
-        """Write how many quotes each commodity has at each modal price, before and among the ``new`` ones."""
-        counts = new.groupBy("commodity", "modal_price").agg(F.lit(0).cast("bigint").alias("before"), F.count(F.lit(1)).alias("added"))
+        """Write how many quotes each commodity has at each modal price: earlier ones, and the ``new`` ones by landing day."""
+        key = ["commodity", "modal_price", "landed_on"]
+        counts = new.groupBy(*key).agg(F.count(F.lit(1)).alias("quotes"))
         if self.state["prices"]:
             known = self.spark.read.schema(PRICE_SCHEMA).parquet(f"{self.folder}/{self.state['prices']}")
-            known = known.select("commodity", "modal_price", (F.col("before") + F.col("added")).alias("before"), F.lit(0).alias("added"))
-            counts = known.union(counts).groupBy("commodity", "modal_price").agg(F.sum("before").alias("before"), F.sum("added").alias("added"))
+            known = known.withColumn("landed_on", F.lit(N.EARLIER)).groupBy(*key).agg(F.sum("quotes").alias("quotes"))
+            counts = known.unionByName(counts)
         sinks.write_table(counts, f"{self.folder}/{name}")
         return self.spark.read.schema(PRICE_SCHEMA).parquet(f"{self.folder}/{name}")
 
@@ -119,17 +134,15 @@ class FactStore:
 
     def report(self) -> DataFrame:
         """One row per landing day: what was added, and which older quotes changed their flags."""
-        names = [column.split()[0] for column in REPORT_SCHEMA.split(", ")]
-        rows = [tuple(day[name] for name in names) for day in self.state["days"]]
+        rows = [tuple(day[name] for name in REPORT_COLUMNS) for day in self.state["days"]]
         text = self.spark.createDataFrame(rows, REPORT_SCHEMA.replace("landing_day date", "landing_day string"))
         return text.withColumn("landing_day", F.col("landing_day").cast("date"))
 
 
 def add_landed_lines(store: FactStore, lines: DataFrame) -> None:
-    """Add all ``lines`` that landed after the store's last landing day, one UTC day after the other.
+    """Add all ``lines`` that landed after the store's last landing day (in UTC), all days together.
 
-    They are cleaned once, together. One row per landing day, commodity and
-    month comes to the driver.
+    One row per landing day, and one per commodity and month, comes to the driver.
     """
     spark = store.spark
     days = store.state["days"]
@@ -139,16 +152,16 @@ def add_landed_lines(store: FactStore, lines: DataFrame) -> None:
     folder = f"{store.folder}/lines-{uuid.uuid4().hex[:8]}"
     checked = apply_row_rules(pending, keep=("source_file", "landing_day"))
     checked.select("source_file", "landing_day", *RAW_COLUMNS, "reject_reason").write.partitionBy("landing_day").parquet(folder)
-    schema = f"source_file string, {QUOTE_SCHEMA.split(', previous_avg')[0]}, reject_reason string, landing_day string"
+    schema = f"source_file string, {QUOTE_SCHEMA.split(', landed_on')[0]}, reject_reason string, landing_day string"
     checked = spark.read.schema(schema).parquet(folder)
 
     landed = checked.groupBy("landing_day").agg(F.countDistinct("source_file").alias("files"), F.count(F.lit(1)).alias("lines"))
-    good = checked.where("reject_reason is null")
-    months = good.select("landing_day", "commodity", F.date_format("arrival_date", "yyyy-MM").alias("month")).distinct().collect()
-    for row in landed.orderBy("landing_day").collect():
-        touched = [(month.commodity, month.month) for month in months if month.landing_day == row.landing_day]
-        quotes = passing_quotes(checked.where(F.col("landing_day") == row.landing_day))
-        store.add(row.landing_day, quotes, touched, row.files, row.lines)
+    landed = landed.orderBy("landing_day").collect()
+    if not landed:
+        return
+    good = keep_rows(checked, F.col("reject_reason").isNull(), [*RAW_COLUMNS, "landing_day"])
+    months = good.select("commodity", F.date_format("arrival_date", "yyyy-MM").alias("month")).distinct().collect()
+    store.add(landed, good, months)
 
 
 def daily_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:

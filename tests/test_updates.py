@@ -78,6 +78,20 @@ def test_a_late_quote_rewrites_only_its_months(spark, landed):
     assert_frames_close(store.fact(), enrich_quotes(standardize_raw_quotes(landed(rows + late))))
 
 
+def test_several_landing_days_take_one_update(spark, landed):
+    chance = random.Random(3)
+    rows = [
+        (f"2024-06-0{chance.randint(1, 5)}", chance.choice(["M1", "M2"]), f"2024-0{chance.randint(1, 2)}-{chance.randint(1, 28):02d}",
+         str(chance.choice([100, 110, 120, 170, 900])))
+        for _ in range(90)
+    ]
+    store = FactStore(spark, tempfile.mkdtemp(prefix="run-days-", dir="/tmp"))
+    add_landed_lines(store, landed(rows))
+    report = [tuple(row) for row in store.report().orderBy("landing_day").collect()]
+    assert store.state["updates"] == 1 and report == rebuilt_report(landed(rows))
+    assert all(sum(column) for column in list(zip(*report))[-2:])  # flags were raised and cleared
+
+
 def test_days_without_good_lines_and_an_empty_table(spark, landed):
     rows = [("2024-06-01", "M1", "junk", "100"), ("2024-06-02", "M1", "2024-01-15", "5"), ("2024-06-03", "M1", "2024-01-15", "5")]
     store = FactStore(spark, tempfile.mkdtemp(prefix="run-empty-", dir="/tmp"))
