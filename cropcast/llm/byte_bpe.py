@@ -34,6 +34,9 @@ LATIN_WORDS = re.compile(
     rf"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
 )
 
+#: Words that a ``ByteBpe`` remembers, about 80 MB: each core has a Python worker for encoding and another for decoding.
+REMEMBERED_WORDS = 400_000
+
 
 def split_words(text: str) -> list[str]:
     """The matches of ``WORDS``, which together are the whole text."""
@@ -45,11 +48,11 @@ def split_words(text: str) -> list[str]:
 
 
 class WordIds:
-    """Ids of whole texts, word by word, as little-endian unsigned 32-bit bytes."""
+    """Ids of whole texts, word by word, as little-endian unsigned 32-bit bytes; remembers up to ``remembered`` words."""
 
-    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode_word: Callable[[str], list[int]], remembered: int = 1_200_000) -> None:
         self.encode_word = encode_word
-        self.words = Memo(self._word_bytes)
+        self.words = Memo(self._word_bytes, remembered)
 
     def _word_bytes(self, word: str) -> bytes:
         return np.array(self.encode_word(word), "<u4").tobytes()
@@ -100,7 +103,7 @@ class ByteBpe:
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.whole_words = whole_words or PerfectHash(tokens)
-        self.words = WordIds(self.encode_word)
+        self.words = WordIds(self.encode_word, REMEMBERED_WORDS)
 
     def encode_word(self, word: str) -> list[int]:
         """One id if the word is in the vocabulary, else the ids of its merged bytes."""

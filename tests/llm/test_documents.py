@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from cropcast.llm import queries
-from cropcast.llm.byte_bpe import WORDS, BpeCodec, PerfectHash, read_ranks
+from cropcast.llm.byte_bpe import REMEMBERED_WORDS, WORDS, BpeCodec, ByteBpe, PerfectHash, read_ranks
 from cropcast.llm.language_id import ROW, CrossParser, learn_languages, symbols
 from cropcast.llm.near_duplicates import drop_near_duplicates
 from cropcast.llm.packing import pack_documents
@@ -294,3 +294,10 @@ def test_near_duplicate_recall_on_pairs_above_the_threshold(spark):
         rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(copy))]
     found = queries.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.where("doc_id % 2 = 1 and class_id = doc_id - 1").count() >= 0.98 * 400
+
+
+def test_the_tokenizer_remembers_a_bounded_number_of_words():
+    vocabulary = ByteBpe([bytes([byte]) for byte in range(256)])
+    text = " ".join(map(str, range(REMEMBERED_WORDS + 1000)))
+    ids = vocabulary.words.encode(text)
+    assert len(ids) == 4 * len(text) and len(vocabulary.words.words) <= REMEMBERED_WORDS <= 400_000
