@@ -18,12 +18,22 @@ def conflicting_quotes(lines: DataFrame) -> DataFrame:
     ``lines`` holds cleaned quotes with their ``source_file`` and its
     ``landed_at``. A version is a distinct set of prices and arrives with the
     first file that holds it; ``revised`` tells whether versions arrived at
-    different times. Repeated lines collapse before the first shuffle.
+    different times. The range of each price per hashed market and day tells
+    which lines can be in conflict; only these are compared as a whole.
     """
-    once = lines.groupBy(*QUOTE_KEYS, *PRICE_COLUMNS, "source_file").agg(F.min("landed_at").alias("landed_at"))
+    lines = lines.withColumn("_quote", F.xxhash64(*QUOTE_KEYS))
+    ranges = lines.groupBy("_quote").agg(
+        *[F.min(p).alias(f"least_{p}") for p in PRICE_COLUMNS], *[F.max(p).alias(f"most_{p}") for p in PRICE_COLUMNS]
+    )
+    differing = ranges.where(" or ".join(f"least_{p} < most_{p}" for p in PRICE_COLUMNS)).select("_quote")
+    once = lines.join(differing, "_quote", "left_semi").groupBy(*QUOTE_KEYS, *PRICE_COLUMNS, "source_file").agg(
+        F.min("landed_at").alias("landed_at")
+    )
+    # Numbered first: rows dealt out by market and day serve all that follows.
+    version = F.dense_rank().over(Window.partitionBy(*QUOTE_KEYS).orderBy(*PRICE_COLUMNS))
     arrival = F.min("landed_at").over(Window.partitionBy(*QUOTE_KEYS, *PRICE_COLUMNS))
-    groups = once.withColumn("arrival", arrival).groupBy(*QUOTE_KEYS).agg(
-        F.count_distinct(F.struct(*PRICE_COLUMNS)).alias("versions"),
+    groups = once.withColumn("version", version).withColumn("arrival", arrival).groupBy(*QUOTE_KEYS).agg(
+        F.max("version").cast("long").alias("versions"),
         F.count_distinct("source_file").alias("files"),
         F.min("arrival").alias("first_landed_at"),
         F.max("arrival").alias("last_landed_at"),

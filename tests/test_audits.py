@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from oracle import assert_same_rows, duck_connection
 
+from cropcast.operators.audits import conflicting_quotes
 from cropcast.plans import audits, cleaning
 from cropcast.sources.sinks import read_csv_export, write_csv_export
 
@@ -33,3 +36,18 @@ def test_export_keeps_awkward_text(spark, tmp_path):
     write_csv_export(spark.createDataFrame(rows, "a string, b string"), f"{tmp_path}/out")
     read = read_csv_export(spark, f"{tmp_path}/out", ["a", "b"]).collect()
     assert {tuple(row) for row in read} == set(rows)
+
+
+def test_conflicts_are_found_without_copying_lines(spark, capsys):
+    # Made-up quotes: the first market revised its price, the second repeated it in another file.
+    days = [dt.datetime(2024, 1, day) for day in (1, 2)]
+    place, day = ("Onion", "Local", "FAQ"), dt.date(2024, 1, 1)
+    rows = [("Goa", "North", market, *place, day, 10.0, 20.0, modal, file, landed)
+            for market, modal, file, landed in [("A", 15.0, "a", days[0]), ("A", 16.0, "b", days[1]), ("A", 16.0, "a", days[0]),
+                                                ("B", 15.0, "a", days[0]), ("B", 15.0, "b", days[1])]]
+    schema = ("state string, district string, market string, commodity string, variety string, grade string, arrival_date date, "
+              "min_price double, max_price double, modal_price double, source_file string, landed_at timestamp")
+    found = conflicting_quotes(spark.createDataFrame(rows, schema))
+    assert [(r["market"], r["versions"], r["files"], r["revised"]) for r in found.collect()] == [("A", 2, 2, False)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
