@@ -60,22 +60,31 @@ def apply_row_rules(
     targets = tuple(targets)
     date_formats = tuple(date_formats)
     keep = [c for c in keep if c in lines.columns]
-    trimmed = lines.select(
+    # One expression goes through all text columns: a copy per column makes generated
+    # code too long for the JVM to compile, and cleaning then takes twice the time.
+    trimmed = F.transform(F.array(*RAW_COLUMNS), lambda v: strip_text(v))
+    texts = lines.select(
         *keep,
         *[F.col(c).alias(RAW_PREFIX + c) for c in RAW_COLUMNS],
-        *[strip_text(F.col(c)).alias(c) for c in RAW_COLUMNS],
+        F.transform(trimmed, lambda v: null_tokens(v)).alias("_texts"),
     )
-    step1 = trimmed.withColumns({c: null_tokens(F.col(c)) for c in RAW_COLUMNS})
-    places = {c: title_case(collapse_spaces(F.col(c))) for c in PLACE_COLUMNS}
-    step2 = step1.withColumns(
-        {
-            "commodity": canonical_choice(F.col("commodity"), targets),
-            **places,
-            "variety": F.coalesce(F.col("variety"), F.lit("Unknown")),
-            "grade": F.coalesce(F.col("grade"), F.lit("Unknown")),
-            "arrival_date": parse_date(F.col("arrival_date"), date_formats),
-            **{p: parse_price(F.col(p)) for p in PRICE_COLUMNS},
-        }
+    text = {c: F.col("_texts")[i] for i, c in enumerate(RAW_COLUMNS)}
+    places = F.transform(F.array(*[collapse_spaces(text[c]) for c in PLACE_COLUMNS]), lambda v: title_case(v))
+    cleaned = {
+        "commodity": canonical_choice(text["commodity"], targets),
+        "variety": F.coalesce(text["variety"], F.lit("Unknown")),
+        "grade": F.coalesce(text["grade"], F.lit("Unknown")),
+        "arrival_date": parse_date(text["arrival_date"], date_formats),
+        **{p: parse_price(text[p]) for p in PRICE_COLUMNS},
+    }
+    step2 = texts.select(
+        *[c for c in texts.columns if c != "_texts"],
+        places.alias("_places"),
+        *[column.alias(c) for c, column in cleaned.items()],
+    )
+    step2 = step2.select(
+        *[c for c in texts.columns if c != "_texts"],
+        *[F.col("_places")[PLACE_COLUMNS.index(c)].alias(c) if c in PLACE_COLUMNS else c for c in RAW_COLUMNS],
     )
     step3 = step2.withColumns(
         {

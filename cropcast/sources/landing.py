@@ -31,10 +31,6 @@ def header_columns(header_line: Column, aliases: Mapping[str, str] = HEADER_ALIA
     return F.transform(names, lambda n: F.coalesce(F.try_element_at(lookup, n), n))
 
 
-def _equals(name: str):
-    return lambda n: n == F.lit(name)
-
-
 def classify_files(
     raw_files: DataFrame,
     required: Sequence[str] = RAW_COLUMNS,
@@ -46,16 +42,18 @@ def classify_files(
     'missing column' when one is absent (a NULL header lacks all of them).
     """
     cols = F.coalesce(header_columns(F.col("header_line"), aliases), F.array().cast("array<string>"))
-    counts = [F.size(F.filter(F.col("columns"), _equals(r))) for r in required]
-    duplicate = F.greatest(*counts) > 1
-    missing = F.least(*counts) == 0
+    # Sorted, so that one comparison tells a usable header: a filter on it then standardises each header once.
+    found = F.array_sort(F.filter(F.col("columns"), lambda n: n.isin(*required)))
+    usable = found == F.array(*[F.lit(r) for r in sorted(required)])
+    duplicate = F.size(F.array_distinct(found)) < F.size(found)
     return (
         raw_files.withColumn("columns", cols)
+        .withColumn("usable", usable)
         .withColumn(
             "reason",
-            F.when(duplicate, F.lit("duplicate column")).when(missing, F.lit("missing column")),
+            F.when(~F.col("usable"), F.when(duplicate, F.lit("duplicate column")).otherwise(F.lit("missing column"))),
         )
-        .withColumn("usable", F.col("reason").isNull())
+        .select(*raw_files.columns, "columns", "reason", "usable")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,16 @@ def test_unusable_files_are_listed_with_reasons(spark):
     got = {r["source_file"]: r["reason"] for r in landing.unusable_files(files).collect()}
     assert got == {"two_dates.csv": "duplicate column", "no_grade.csv": "missing column"}
     assert [r["source_file"] for r in landing.usable_files(files).collect()] == ["ok.csv"]
+
+
+def test_rules_compile_to_methods_that_the_jvm_optimises(spark, capsys):
+    lines = spark.createDataFrame([("f1.csv", *r) for r in DIRTY], SCHEMA)
+    C.apply_row_rules(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_usable_headers_are_standardised_once(spark, capsys):
+    files = spark.createDataFrame([("a.csv", None, "State,Market")], "source_file string, landed_at timestamp, header_line string")
+    landing.usable_files(files).explain()
+    assert capsys.readouterr().out.count("split(header_line") == 1
