@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.config import (
@@ -40,8 +40,11 @@ from cropcast.functions.text import (
     strip_text,
     title_case,
 )
+from cropcast.session import write_interim
 
 RAW_PREFIX = "raw_"
+#: Hashes of repeated quotes that each executor may hold: about 60 bytes each in memory.
+MOST_BROADCAST_HASHES = 4_000_000
 
 
 def apply_row_rules(
@@ -138,11 +141,14 @@ def quarantine_rejected(
 ) -> DataFrame:
     """Every staged line that cleaning rejects, with the first rule it fails.
 
-    Lines failing rules 1-4 pass straight through. For rule 5, identical lines
-    are counted first (map-side), the smallest line of each cleaned quote is
-    kept, and the remaining copies are emitted again. Counts carry a salt (the
-    input partition) and are spread over tasks before being expanded, so a
-    quote copied millions of times is not written out by a single task.
+    Lines failing rules 1-4 pass straight through. For rule 5, hashes of the
+    cleaned quotes are counted first, so that only lines whose hash occurs
+    again are compared as a whole. Identical ones are counted, the smallest
+    line of each cleaned quote is kept, and the remaining copies are emitted
+    again. Counts carry a salt (the partition) and are spread over tasks before
+    being expanded, so a quote copied millions of times is not written out by a
+    single task. The hashes that occur again are written when this is called;
+    few of them are sent to the lines, so that the others need no shuffle.
     ``checked`` (the output of ``apply_row_rules``) may be given instead of
     ``staged`` when it has been computed already.
     """
@@ -151,22 +157,20 @@ def quarantine_rejected(
     out_cols = ["source_file", *[F.col(RAW_PREFIX + c).alias(c) for c in RAW_COLUMNS], "reject_reason"]
 
     failed = keep_rows(checked, F.col("reject_reason").isNotNull(), out_cols)
-    passing = keep_rows(
-        checked, F.col("reject_reason").isNull(), ["source_file", *RAW_COLUMNS, *raw_cols]
-    )
-    line_key = F.struct(F.col("source_file"), *[F.col(c) for c in raw_cols])
+    passes, quote = F.col("reject_reason").isNull(), F.xxhash64(*RAW_COLUMNS).alias("_quote")
+    repeated = keep_rows(checked, passes, [quote]).groupBy("_quote").count().where("count > 1").select("_quote")
+    repeated = write_interim(repeated, "repeated-quotes")
+    if repeated.count() <= MOST_BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    passing = keep_rows(checked, passes, [quote, "source_file", *RAW_COLUMNS, *raw_cols])
     counted = (
-        passing.withColumn("salt", F.spark_partition_id())
+        passing.join(repeated, "_quote", "left_semi").withColumn("salt", F.spark_partition_id())
         .groupBy(*RAW_COLUMNS, "source_file", *raw_cols, "salt")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    kept = counted.groupBy(*RAW_COLUMNS).agg(
-        F.min(F.struct(line_key.alias("line"), F.col("salt"))).alias("kept")
-    )
-    joined = counted.join(kept, list(RAW_COLUMNS), "inner")
-    is_kept = F.col("kept.line").eqNullSafe(line_key) & (F.col("kept.salt") == F.col("salt"))
-    extra = F.col("copies") - F.when(is_kept, 1).otherwise(0)
-    spread = joined.withColumn("extra", extra).where(F.col("extra") > 0)
+    smallest_first = Window.partitionBy(*RAW_COLUMNS).orderBy("source_file", *raw_cols, "salt")
+    is_kept = F.row_number().over(smallest_first) == 1
+    spread = counted.withColumn("extra", F.col("copies") - is_kept.cast("int")).where(F.col("extra") > 0)
     if num_partitions:
         spread = spread.repartition(num_partitions, *RAW_COLUMNS, "salt")
     else:

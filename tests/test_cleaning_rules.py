@@ -190,3 +190,14 @@ def test_usable_headers_are_standardised_once(spark, capsys):
     files = spark.createDataFrame([("a.csv", None, "State,Market")], "source_file string, landed_at timestamp, header_line string")
     landing.usable_files(files).explain()
     assert capsys.readouterr().out.count("split(header_line") == 1
+
+
+def test_quarantine_shuffles_only_lines_that_can_be_copies(spark, capsys):
+    row = ("Goa", "North", "Mapusa", "Onion", "Local", "FAQ", "2024-01-05", "10", "20")
+    # Made-up lines: one quote is repeated in a second file, in two spellings.
+    lines = [("a.csv", *row, str(price)) for price in range(11, 19)] + [("b.csv", *row, "11"), ("b.csv", *row, "11.0")]
+    found = C.quarantine_rejected(spark.createDataFrame(lines, SCHEMA))
+    assert sorted((r["source_file"], r["modal_price"], r["reject_reason"]) for r in found.collect()) == [
+        ("b.csv", "11", "duplicate"), ("b.csv", "11.0", "duplicate")]
+    found.explain()
+    assert re.search(r"BroadcastHashJoin \[_quote.*LeftSemi", capsys.readouterr().out)
