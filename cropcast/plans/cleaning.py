@@ -113,7 +113,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     with their cleaned values and first failed rule (so the text rules run
     once), the distinct cleaned quotes, the fact (built from the written
     quotes, partitioned by commodity and year),
-    the CSV export sorted by date, commodity, state, district and market, the
+    the CSV export (gzip files) sorted by date, commodity, state, district and market, the
     one-row JSON audit with its source-file list, and the quarantine. The run
     is then published atomically; the folder of the published run is returned.
     A fact that violates a table constraint stops the job before that.
@@ -130,7 +130,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
     Q.raise_on_violations(Q.check_constraints(written), "rule")
     sinks.write_csv_export(
         written, f"{base}/quote_fact_csv",
-        order_by=["arrival_date", "commodity", "state", "district", "market"],
+        order_by=["arrival_date", "commodity", "state", "district", "market"], compression="gzip",
     )
     registry = landing.usable_files(read_table(spark, data_dir, "raw_files")).select("source_file")
     report = C.cleaning_report(None, written, registry_files=registry, checked=checked)

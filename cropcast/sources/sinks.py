@@ -71,6 +71,7 @@ def write_csv_export(
     partition_by: Sequence[str] = (),
     null: str = "",
     header: bool = True,
+    compression: str = "none",
 ) -> None:
     """CSV with a header and ISO dates, in ``order_by`` order across files; NULL is written as ``null``.
 
@@ -87,6 +88,7 @@ def write_csv_export(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", ROWS_A_CSV_FILE)
+        .option("compression", compression)
         .csv(path)
     )
 

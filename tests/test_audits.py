@@ -9,6 +9,7 @@ from oracle import assert_same_rows, duck_connection
 
 from cropcast.operators.audits import conflicting_quotes
 from cropcast.plans import audits, cleaning
+from cropcast.sources import sinks
 from cropcast.sources.sinks import read_csv_export, write_csv_export
 
 CASES = [
@@ -38,6 +39,12 @@ def test_export_keeps_awkward_text(spark, tmp_path):
     assert {tuple(row) for row in read} == set(rows)
 
 
+def test_exported_fact_is_compressed(spark, sf_small, tmp_path):
+    run = cleaning.run_cleaning(spark, sf_small, str(tmp_path))
+    parts = [name for name in sinks.list_names(spark, f"{run}/quote_fact_csv") if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+
+
 def test_conflicts_are_found_without_copying_lines(spark, capsys):
     # Made-up quotes: the first market revised its price, the second repeated it in another file.
     days = [dt.datetime(2024, 1, day) for day in (1, 2)]
