@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cropcast.config import ANOMALY_Z, FEED_DATE_FORMATS, RAW_COLUMNS, ROLLING_DAYS, SERIES_KEYS, VOLATILITY_THRESHOLD
 from cropcast.operators.cleaning import apply_row_rules, keep_rows
 from cropcast.operators.features import commodity_stats, daily_series_means, mean_of_days_before, zscore_column
+from cropcast.session import write_interim
 from cropcast.sources import sinks
 from cropcast.sources.feed import normalize_feed_records
 from cropcast.streaming.table_stream import read_table_stream
@@ -32,8 +33,14 @@ class PriceWatch:
         self.path = f"{out_dir.rstrip('/')}/alerts"
 
     def judge(self, quotes: DataFrame) -> DataFrame:
-        """The quotes far from their commodity's mean or from their own series' mean of the last 30 days."""
-        series = self.series_days.join(quotes.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_semi")
+        """The quotes far from their commodity's mean or from their own series' mean of the last 30 days.
+
+        ``quotes`` are read several times, so pass a written table.
+        """
+        day = F.unix_date("arrival_date")
+        first, last = quotes.agg(F.min(day) - ROLLING_DAYS, F.max(day)).first()
+        series = self.series_days.where(day.between(F.lit(first), F.lit(last)))
+        series = series.join(quotes.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_semi")
         recent = mean_of_days_before(quotes, series, "daily_mean", SERIES_KEYS, ROLLING_DAYS, "recent_price")
         judged = quotes.join(self.commodities, "commodity", "left").withColumn("price_z_score", zscore_column())
         judged = judged.join(recent.drop("daily_mean"), [*SERIES_KEYS, "arrival_date"], "left")
@@ -46,12 +53,15 @@ class PriceWatch:
         """Add the alerts of one batch of pages; a quote that was reported already raises none.
 
         A page that was fetched earlier but arrives later corrects the time of
-        an alert. A batch that runs again replaces its own folder only.
+        an alert. A batch that runs again replaces its own folder only. Pages are
+        spread over the tasks first, as one file may hold them all, and their
+        cleaned quotes are written, so that each record is cleaned once.
         """
-        records = normalize_feed_records(pages, keep=["fetched_at"])
+        records = normalize_feed_records(pages.repartition("page_id"), keep=["fetched_at"])
         checked = apply_row_rules(records, date_formats=FEED_DATE_FORMATS, keep=["fetched_at"])
         good = keep_rows(checked, F.col("reject_reason").isNull(), ["fetched_at", *RAW_COLUMNS])
-        alerts = self.judge(good.groupBy(*RAW_COLUMNS).agg(F.min("fetched_at").alias("first_seen_at")))
+        quotes = good.groupBy(*RAW_COLUMNS).agg(F.min("fetched_at").alias("first_seen_at"))
+        alerts = self.judge(write_interim(quotes, "feed-quotes"))
         earlier = self.sightings(alerts.schema).where(F.col("batch_id") < batch_id)
         known = earlier.groupBy(*RAW_COLUMNS).agg(F.min("first_seen_at").alias("known_at"))
         fresh = alerts.join(known, list(RAW_COLUMNS), "left").where("known_at is null or first_seen_at < known_at")

@@ -188,6 +188,16 @@ def test_an_alert_is_raised_once(spark):
     assert raised == [1, 0, 1]
 
 
+def test_a_batch_of_pages_is_cleaned_once(spark, monkeypatch):
+    """Made-up page; what is judged comes from written files, not from the page again."""
+    known = spark.createDataFrame([], "commodity string, state string, district string, market string, arrival_date date, modal_price double")
+    watch = alerts.PriceWatch(spark, known, tempfile.mkdtemp(prefix="run-alerts-", dir="/tmp"))
+    judged, judge = [], watch.judge
+    monkeypatch.setattr(watch, "judge", lambda quotes: judged.append(quotes) or judge(quotes))
+    watch.watch_batch(spark.createDataFrame([made_up_page(1, 0, 1, [_rec(1)])], PAGE_SCHEMA), 0)
+    assert [quotes.count() for quotes in judged] == [1] and judged[0].inputFiles()
+
+
 def test_stream_file_quality_equals_batch(spark, sf_medium):
     streamed = feeds.stream_file_quality(spark, sf_medium)
     staged = stage_lines(read_table(spark, sf_medium, "raw_files"), read_table(spark, sf_medium, "price_quotes_raw"))
