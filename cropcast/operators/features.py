@@ -126,6 +126,24 @@ def flag_zscore(
     ).drop("commodity_mean", "commodity_std", "commodity_observations")
 
 
+#: Columns that ``add_row_features`` derives from the rest of a row.
+ROW_FEATURES = (
+    "price_consistency_flag", "year", "month_number", "month", "year_month", "quarter", "season",
+    "price_range", "price_deviation_pct", "price_volatility_flag",
+)
+
+
+def add_row_features(q: DataFrame, volatility_threshold: float = VOLATILITY_THRESHOLD) -> DataFrame:
+    """The columns ``ROW_FEATURES`` of quotes that have their rolling mean."""
+    q = add_calendar(flag_price_consistency(q)).withColumn("price_range", F.col("max_price") - F.col("min_price"))
+    return flag_volatility(q, volatility_threshold)
+
+
+def sorted_fact(fact: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The fact in ``order_by`` order; columns that follow from the row are derived again after the shuffle."""
+    return add_row_features(fact.drop(*ROW_FEATURES).orderBy(*order_by)).select(*FACT_COLUMNS)
+
+
 def enrich_quotes(
     quotes: DataFrame,
     days: int = ROLLING_DAYS,
@@ -140,8 +158,6 @@ def enrich_quotes(
     """
     stats = commodity_stats(quotes)
     # The join comes first: columns derived from the row alone need not be shuffled and sorted with it.
-    q = flag_price_consistency(add_rolling_average(quotes, SERIES_KEYS, days))
-    q = add_calendar(q).withColumn("price_range", F.col("max_price") - F.col("min_price"))
-    q = flag_volatility(q, volatility_threshold)
+    q = add_row_features(add_rolling_average(quotes, SERIES_KEYS, days), volatility_threshold)
     q = flag_zscore(q, z_threshold, stats=stats)
     return q.select(*FACT_COLUMNS, *keep)

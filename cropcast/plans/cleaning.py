@@ -14,6 +14,7 @@ from cropcast.config import FACT_COLUMNS
 from cropcast.operators import cleaning as C
 from cropcast.operators import quality as Q
 from cropcast.operators.features import enrich_quotes as build_fact
+from cropcast.operators.features import sorted_fact
 from cropcast.plans.sql import over_fact
 from cropcast.plans.tables import checked_lines, fact, read_table, written_quotes
 from cropcast.sources import landing
@@ -128,10 +129,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, publish: bool
 
     written = spark.read.parquet(f"{base}/quote_fact").select(*FACT_COLUMNS)
     Q.raise_on_violations(Q.check_constraints(written), "rule")
-    sinks.write_csv_export(
-        written, f"{base}/quote_fact_csv",
-        order_by=["arrival_date", "commodity", "state", "district", "market"], compression="gzip",
-    )
+    in_order = sorted_fact(written, ["arrival_date", "commodity", "state", "district", "market"])
+    sinks.write_csv_export(in_order, f"{base}/quote_fact_csv", compression="gzip")
     registry = landing.usable_files(read_table(spark, data_dir, "raw_files")).select("source_file")
     report = C.cleaning_report(None, written, registry_files=registry, checked=checked)
     sinks.write_json_report(report, f"{base}/cleaning_report")

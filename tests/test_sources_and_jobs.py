@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cropcast.config import FACT_COLUMNS, RAW_COLUMNS
 from cropcast.operators.cleaning import apply_row_rules
-from cropcast.operators.features import enrich_quotes
+from cropcast.operators.features import enrich_quotes, sorted_fact
 from cropcast.operators.quality import QualityError
 from cropcast.plans import anomalies, cleaning, dashboards, forecasts, insights, tables
 from cropcast.plans.cleaning import run_cleaning
@@ -170,3 +170,12 @@ def test_checked_lines_do_not_wait_for_the_fact(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tables, "_PUBLISHED", {})
     monkeypatch.setattr(tables, "enrich_quotes", None)
     assert checked_lines(spark, sf_small).count() == staged_lines(spark, sf_small).count()
+
+
+def test_columns_derived_from_a_row_are_not_sorted_with_it(spark, sf_small, capsys):
+    fact = tables.fact(spark, sf_small)
+    in_order = sorted_fact(fact, ["arrival_date", "commodity"])
+    in_order.explain("formatted")
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+    assert exchanges and not any("year_month#" in part or "price_range#" in part for part in exchanges)
+    assert in_order.count() == fact.count() and in_order.exceptAll(fact).isEmpty()
