@@ -45,12 +45,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Size of all files below a folder."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Parquet table, optionally partitioned (e.g. the fact by commodity and year)."""
     writer = df.write.mode(mode)

@@ -166,6 +166,19 @@ def test_quotes_are_shuffled_once_for_the_fact(spark, sf_small, tmp_path, capsys
     assert rows == spark.read.parquet(f"{tmp_path}/quotes").distinct().count() == build_fact(spark, sf_small).count()
 
 
+def test_buckets_of_quotes_hold_few_lines_however_well_these_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_A_BUCKET", 100)
+    # Made-up quotes that differ in their market only.
+    spark.range(2000).selectExpr(
+        "'Goa' state", "'North' district", "concat('M', id) market", "'Onion' commodity", "'Red' variety", "'FAQ' grade",
+        "date'2024-01-01' arrival_date", "10D min_price", "20D max_price", "15D modal_price", "cast(null as string) reject_reason",
+    ).write.parquet(f"{tmp_path}/lines")
+    with written_quotes(spark, f"{tmp_path}/lines", f"{tmp_path}/quotes") as quotes:
+        assert quotes.count() == 2000
+    a_file = spark.read.parquet(f"{tmp_path}/quotes").groupBy(F.input_file_name()).count()
+    assert a_file.agg(F.max("count")).first()[0] < 200
+
+
 def test_checked_lines_do_not_wait_for_the_fact(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tables, "_PUBLISHED", {})
     monkeypatch.setattr(tables, "enrich_quotes", None)
